@@ -42,3 +42,40 @@ def job_dir(spark: SparkSession, job: str, *keys: str) -> str:
 
     digest = hashlib.md5("\x1f".join(keys).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/foldwise/{job}/{digest}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Jobs with pandas functions run package code in Python workers. When the
+    package is not installed on every node, a zip of it is written under the
+    checkpoint root and added with ``addPyFile``.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.join("foldwise", os.path.relpath(full, pkg_dir)))
+    target = job_dir(spark, "package", app) + "/foldwise.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
