@@ -61,21 +61,32 @@ def class_weights(train: DataFrame) -> DataFrame:
     counts = train.groupBy(SID, "label").agg(F.count(F.lit(1)).alias("n_class"))
     totals = counts.groupBy(SID).agg(F.sum("n_class").alias("_n"), F.count(F.lit(1)).alias("_k"))
     return counts.join(totals, SID).select(
-        SID, "label", "n_class", (F.col("_n") / (F.col("_k") * F.col("n_class"))).alias("cw")
+        SID,
+        "label",
+        "n_class",
+        (F.col("_n") / (F.col("_k") * F.col("n_class"))).alias("cw"),
+        F.col("_n").cast("double").alias("cw_num"),
+        (F.col("_k") * F.col("n_class")).cast("double").alias("cw_den"),
     )
 
 
 def compressed(train_x: DataFrame, weights: DataFrame | None) -> DataFrame:
     """Distinct (split, label, x) with ``cnt`` rows and total weight ``w``.
 
+    ``cw_num / cw_den`` is the class weight as an exact ratio of counts, so a
+    class mass can be formed as ``count * cw_num / cw_den`` in one rounding.
+
     Repeated feature patterns are common on pass/fail items, so every
     iterative trainer reads this much smaller table.
     """
     grouped = train_x.groupBy(SID, "label", "x").agg(F.count(F.lit(1)).alias("cnt"))
     if weights is None:
-        return grouped.withColumn("w", F.col("cnt").cast("double"))
-    return grouped.join(F.broadcast(weights.select(SID, "label", "cw")), [SID, "label"]).select(
-        SID, "label", "x", "cnt", (F.col("cnt") * F.col("cw")).alias("w")
+        return grouped.select(
+            "*", F.col("cnt").cast("double").alias("w"), F.lit(1.0).alias("cw_num"), F.lit(1.0).alias("cw_den")
+        )
+    w = weights.select(SID, "label", "cw", "cw_num", "cw_den")
+    return grouped.join(F.broadcast(w), [SID, "label"]).select(
+        SID, "label", "x", "cnt", (F.col("cnt") * F.col("cw")).alias("w"), "cw_num", "cw_den"
     )
 
 
