@@ -55,7 +55,7 @@ def _linear(kind):
     return run
 
 
-RBF_LANDMARKS = 64
+RBF_LANDMARKS = 32
 
 
 def _tree(spark, train, test, keys, feats, cands):

@@ -130,3 +130,14 @@ def test_scale_and_weights_fixture(spark):
     assert w[1] == pytest.approx(4 / (2 * 3)) and w[2] == pytest.approx(2.0)
     s = {r["item"]: (r["center"], r["scale"]) for r in standard_scale(df, ["a", "b"]).where("fold = 1").collect()}
     assert s["a"] == (0.5, 0.5) and s["b"] == (1.0, 1.0)
+
+
+def test_ordered_rank_equals_row_number(spark, small_dir):
+    from pyspark.sql import Window
+
+    from foldwise.operators.folds import ordered_rank
+
+    rows = screening.prepare_xy(spark, small_dir).select("screening_id", "target")
+    got = ordered_rank(rows, ["target"], "screening_id", bucket_bits=4)
+    want = rows.withColumn("rank", F.row_number().over(Window.partitionBy("target").orderBy("screening_id")))
+    assert sorted(got.collect()) == sorted(want.collect())
