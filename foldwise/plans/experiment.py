@@ -50,12 +50,16 @@ def _linear(kind):
             return linear.logistic(spark, train, test, keys, feats, cc)
         if kind == "svm_linear":
             return linear.linear_svm(spark, train, test, keys, feats, cc)
-        return linear.rbf_svm(spark, train, test, keys, feats, cc, n_landmarks=RBF_LANDMARKS)
+        return linear.rbf_svm(spark, train, test, keys, feats, cc, n_landmarks=RBF_LANDMARKS, fit_options=RBF_GRID_FIT)
 
     return run
 
 
 RBF_LANDMARKS = 32
+# Inside the nested grid the kernel machines get a bounded Newton budget
+# (6 steps per smoothing width, 15 at the last): an approximation that keeps
+# 12 candidates x class pairs x splits affordable.
+RBF_GRID_FIT = {"max_stage_iter": 6, "max_iter": 15}
 
 
 def _tree(spark, train, test, keys, feats, cands):

@@ -138,6 +138,6 @@ def test_ordered_rank_equals_row_number(spark, small_dir):
     from foldwise.operators.folds import ordered_rank
 
     rows = screening.prepare_xy(spark, small_dir).select("screening_id", "target")
-    got = ordered_rank(rows, ["target"], "screening_id", bucket_bits=4)
+    got = ordered_rank(rows, ["target"], "screening_id", bucket_bits=4).select("screening_id", "target", "rank")
     want = rows.withColumn("rank", F.row_number().over(Window.partitionBy("target").orderBy("screening_id")))
     assert sorted(got.collect()) == sorted(want.collect())
