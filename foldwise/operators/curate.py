@@ -75,7 +75,18 @@ def validate(latest: DataFrame, stage_groupings: DataFrame) -> DataFrame:
     )
 
 
-def curated(screenings: DataFrame, stage_groupings: DataFrame) -> DataFrame:
-    """The curated table: the valid latest version of each screening."""
+MODEL_COLUMNS = ["screening_id", "version", *ITEMS, *TARGETS]
+
+
+def curated(screenings: DataFrame, stage_groupings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The curated table: the valid latest version of each screening.
+
+    ``columns`` keeps only those columns (they must include the id, version,
+    items and targets that validation reads); the latest-version aggregation
+    packs whole rows, so pruning before it keeps wide free-text columns out of
+    the shuffle.
+    """
+    if columns is not None:
+        screenings = screenings.select(*columns)
     checked = validate(latest_versions(screenings), stage_groupings)
     return checked.where("valid").select(*screenings.columns)

@@ -22,8 +22,9 @@ CURATED = "curated"
 QUARANTINE = "quarantine"
 
 
-def curated_table(t: Tables) -> DataFrame:
-    return curate.curated(t.screenings, t.stage_groupings)
+def curated_table(t: Tables, columns: list[str] | None = curate.MODEL_COLUMNS) -> DataFrame:
+    """C with the columns the modelling jobs read (all columns with ``columns=None``)."""
+    return curate.curated(t.screenings, t.stage_groupings, columns)
 
 
 def labelled(t: Tables, targets: list[str] | None = None) -> DataFrame:
