@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.functions.files import read_bytes
-from foldwise.llm.common import map_arrow, text_blocks
+from foldwise.llm.common import map_arrow, read_bytes, text_blocks
 
 # White space in the Unicode sense, as a character class.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from foldwise.session import run_dir, ship_package
 
@@ -29,6 +32,25 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def read_bytes(path: str) -> bytes:
+    """Content of a local vocabulary file, to be broadcast to tasks."""
+    with open(path, "rb") as f:
+        return f.read()
+
+
+def text_code() -> Column:
+    """A hash that, together with ``doc_id``, names a row of a document table.
+
+    Rows that repeat id and text share it, and so share every result.
+    """
+    return F.xxhash64("text")
+
+
+def same(left: DataFrame, right: DataFrame, *names: str) -> Column:
+    """Join condition: equal in all the named columns; nulls are equal."""
+    return reduce(and_, (left[n].eqNullSafe(right[n]) for n in names))
+
+
 def map_arrow(df: DataFrame, func, schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package importable in the Python workers."""
     ship_package(df.sparkSession)

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from foldwise.functions.files import read_bytes
-from foldwise.llm.common import map_arrow, text_blocks
+from foldwise.llm.common import map_arrow, read_bytes, text_blocks
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 2

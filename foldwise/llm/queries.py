@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm import bpe, packing, top_k
+from foldwise.llm import bpe, line_dedup, merkle, packing, secret_scan, top_k
 from foldwise.sources.tables import read_table
 
 
@@ -32,3 +32,25 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector of the embedding table."""
     vectors = top_k.quantized(read_table(spark, sf_dir, "embeddings"))
     return top_k.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    out = line_dedup.remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+    return out.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind and the places of all of them."""
+    out = secret_scan.find_secrets(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    kinds = [r.kind for r in secret_scan.BASE_RULES]
+    of = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("secrets", lambda s: s["kind_ord"] < len(kinds))
+    return out.select("doc_id", *map(of, kinds), F.sha2(secret_scan.listed(base), 256).alias("base_sha256"), secret_scan.listed(F.col("secrets")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of every document and of an edited form, with their likeness."""
+    out = merkle.compare_with_edits(read_table(spark, sf_dir, "documents"))
+    prints = [merkle.fingerprint(F.col("own")).alias("fingerprint"), merkle.fingerprint(F.col("edited_tree")).alias("edited_fingerprint")]
+    return out.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *prints, "near_edited", "near_next")
