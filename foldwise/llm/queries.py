@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm import bpe, line_dedup, merkle, packing, secret_scan, top_k
+from foldwise.llm import bpe, line_dedup, merkle, near_dup, packing, secret_scan, surrogates, top_k
 from foldwise.sources.tables import read_table
 
 
@@ -54,3 +55,13 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = merkle.compare_with_edits(read_table(spark, sf_dir, "documents"))
     prints = [merkle.fingerprint(F.col("own")).alias("fingerprint"), merkle.fingerprint(F.col("edited_tree")).alias("edited_fingerprint")]
     return out.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *prints, "near_edited", "near_next")
+
+
+def surrogate_documents(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced; without a ``key`` a fresh one is drawn."""
+    return surrogates.replace_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"), key or secrets.token_hex(32))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of near duplicates of every document, and whether it is the one to keep."""
+    return near_dup.near_duplicates(read_table(spark, sf_dir, "documents"), shingle=2)
