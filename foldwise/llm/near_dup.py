@@ -109,7 +109,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     """Groups of documents linked by near-equal shingle sets.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
-    (the smallest id reachable over links) and ``kept`` (true for that document).
+    (the smallest id reachable over links), ``kept`` (true for that document) and
+    ``code`` (hash of the text).
     Words are compared with A-Z in lower case. A document without words links
     with nothing and is kept. Rows without an id take part but are kept only if
     their group has no id at all; rows that share id and text are one document.
@@ -151,4 +152,4 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     named = written(placed.join(lowest, "root").select("class", "component_id"), "near_dup")
     out = rows.join(named, "class", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "code")

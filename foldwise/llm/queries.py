@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm import bpe, line_dedup, merkle, near_dup, packing, secret_scan, surrogates, top_k
+from foldwise.llm import bpe, language, line_dedup, merkle, near_dup, packing, repeats, secret_scan, surrogates, top_k
 from foldwise.sources.tables import read_table
 
 
@@ -64,4 +64,17 @@ def surrogate_documents(spark: SparkSession, sf_dir: str, key: str | None = None
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group of near duplicates of every document, and whether it is the one to keep."""
-    return near_dup.near_duplicates(read_table(spark, sf_dir, "documents"), shingle=2)
+    return near_dup.near_duplicates(read_table(spark, sf_dir, "documents"), shingle=2).drop("code")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learnt from the labels of four fifths of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    out = language.identify(docs.select("doc_id", "text"), language.learn(docs))
+    return out.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without passages of 50 words or more that earlier documents hold."""
+    out = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
