@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 from foldwise.llm.common import map_arrow, read_bytes, text_blocks
 
 # White space in the Unicode sense, as a character class.
+# Bytes of text encoded together; the pieces of a block are held as Python strings.
+ENCODE_BYTES = 12 << 20
+
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Coarse pieces: no merge crosses their borders, and each is cut further once.
 COARSE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -175,7 +178,7 @@ def encode_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches):
         vocabulary = _vocabulary(raw.value)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, ENCODE_BYTES):
             ids = _encode_texts(vocabulary, block.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(map(vocabulary.decode, ids), pa.string())],
