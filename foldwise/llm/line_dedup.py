@@ -44,6 +44,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     cut = written(repeated_windows(docs, window), "line_windows").withColumnsRenamed({"doc_id": "__id", "code": "__cut", "starts": "__starts"})
     keyed = docs.withColumn("__code", text_code())
+    # The cuts grow with the corpus, so they are never meant for a broadcast.
+    cut = cut.hint("merge")
     joined = keyed.join(cut, keyed["doc_id"].eqNullSafe(cut["__id"]) & (keyed["__code"] == cut["__cut"]), "left")
     lines = F.split("text", "\n", -1)
     covered = F.flatten(F.transform("__starts", lambda s: F.sequence(s, s + window - 1)))
