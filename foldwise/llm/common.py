@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from foldwise.session import run_dir, ship_package
 
-BLOCK_BYTES = 1 << 24
+# Bytes of text that a task handles at once; some arrays take eight times as much.
+BLOCK_BYTES = 4 << 20
 
 # Bytes that separate words: space and the controls from tab to carriage return.
 SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"
