@@ -3,9 +3,9 @@
 Each permutation gives two signature values, the smallest and the largest hash,
 so half as many permutations fill a signature. Bands of the signature bring
 likely duplicates into common buckets. Documents with equal sets are one class
-from the start. Within buckets, classes are compared with one member first; what
-that joins needs no further comparison, and only classes of a bucket that are
-still apart are compared with each other.
+from the start. Within buckets, classes are compared with the best connected one
+first; what that joins needs no further comparison, and only classes of a bucket
+that are still apart are compared with each other.
 """
 
 from __future__ import annotations
@@ -120,8 +120,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     classes = with_words.groupBy("class").agg(F.min("doc_id").alias("low_id"), F.first("bands").alias("bands"), F.min("n_shingles").alias("n"), F.min(F.struct("doc_id", "code")).alias("one"))
     classes = written(classes, "near_dup")
     dealt = classes.select("class", "n", F.explode("bands").alias("band"))
-    shared = dealt.groupBy("band").agg(F.min("class").alias("lead"), F.max("class").alias("last")).where("lead != last").select("band", "lead")
+    shared = dealt.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = written(dealt.join(written(shared, "near_dup"), "band"), "near_dup")
+    # The text that a group was copied from shares buckets with most of the copies, more
+    # than they share with each other. So the best connected class leads each bucket.
+    weights = written(members.groupBy("class").agg(F.sum("size").alias("weight")), "near_dup")
+    members = written(members.join(weights, "class").drop("size"), "near_dup")
+    leads = members.groupBy("band").agg(F.max(F.struct("weight", "class")).alias("lead"))
+    members = written(members.join(written(leads, "near_dup"), "band").select("band", "class", "n", "lead"), "near_dup")
     wanted = members.select("class").distinct().join(classes, "class").select("class", "one.doc_id", "one.code")
     sets = written(full_sets(docs, wanted, shingle), "near_dup")
     sizes = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
@@ -129,18 +135,18 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     links = spark.createDataFrame([], "a long, b long")
     tested, roots = links, spark.createDataFrame([], "node long, root long")
 
-    # First every class with the first of its buckets' leads, then with all of them,
+    # First every class with the best of its buckets' leads, then with all of them,
     # then whatever classes of one bucket are still in different components.
     for step in ("one lead", "all leads", "all apart"):
         if step == "one lead":
-            pairs = members.where("class != lead").groupBy(F.col("class").alias("a")).agg(F.min("lead").alias("b"))
+            pairs = members.groupBy(F.col("class").alias("a")).agg(F.max("lead").alias("lead")).select("a", F.col("lead.class").alias("b")).where("a != b")
         else:
             placed = members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
             mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
             placed = written(placed.join(written(mixed, "near_dup"), "band", "left_semi"), "near_dup")
             other = placed.select("band", F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
             if step == "all leads":
-                other = other.join(placed.select("band", F.col("lead").alias("b")).distinct(), ["band", "b"], "left_semi")
+                other = other.join(placed.select("band", F.col("lead.class").alias("b")).distinct(), ["band", "b"], "left_semi")
             apart = placed.join(other, "band").where((F.col("root") != F.col("root_b")) & sizes(F.col("n"), F.col("n_b")))
             pairs = apart.select(F.greatest("class", "b").alias("a"), F.least("class", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
         pairs = written(pairs, "near_dup")
