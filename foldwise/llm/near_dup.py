@@ -24,6 +24,8 @@ PERCENT = 80
 # no bucket in about 5 of a million cases.
 BANDS = 40
 PERMUTATIONS = 3
+# Rounds of comparisons with drawn members before all that are left are compared.
+ROUNDS = 3
 FACTORS = mix(np.arange(1, BANDS * PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -135,22 +137,24 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     links = spark.createDataFrame([], "a long, b long")
     tested, roots = links, spark.createDataFrame([], "node long, root long")
 
-    # First every class with the best of its buckets' leads, then with all of them,
-    # then whatever classes of one bucket are still in different components.
-    for step in ("one lead", "all leads", "all apart"):
-        if step == "one lead":
+    # First every class with the best of its buckets' leads, then with one drawn member of
+    # each bucket, anew in every round, and last whatever classes of one bucket are still
+    # in different components. The rounds only save comparisons; the last step is complete.
+    for step in range(ROUNDS + 2):
+        if step == 0:
             pairs = members.groupBy(F.col("class").alias("a")).agg(F.max("lead").alias("lead")).select("a", F.col("lead.class").alias("b")).where("a != b")
         else:
             placed = members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
             mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
             placed = written(placed.join(written(mixed, "near_dup"), "band", "left_semi"), "near_dup")
-            other = placed.select("band", F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-            if step == "all leads":
-                other = other.join(placed.select("band", F.col("lead.class").alias("b")).distinct(), ["band", "b"], "left_semi")
-            apart = placed.join(other, "band").where((F.col("root") != F.col("root_b")) & sizes(F.col("n"), F.col("n_b")))
+            other = placed.select("band", F.struct(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b")).alias("other"))
+            if step <= ROUNDS:
+                drawn = F.max(F.struct(F.xxhash64("other.b", "band", F.lit(step)), "other"))
+                other = written(other.groupBy("band").agg(drawn.alias("drawn")).select("band", "drawn.other"), "near_dup")
+            apart = placed.join(other.select("band", "other.*"), "band").where((F.col("root") != F.col("root_b")) & sizes(F.col("n"), F.col("n_b")))
             pairs = apart.select(F.greatest("class", "b").alias("a"), F.least("class", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
         pairs = written(pairs, "near_dup")
-        tested = tested.union(pairs)
+        tested = tested.union(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
         links = links.union(written(confirmed(pairs, sets, percent), "near_dup"))
         roots = components(links)
     placed = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select("class", "low_id", F.coalesce("root", "class").alias("root"))
