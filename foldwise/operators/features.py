@@ -18,7 +18,7 @@ def prepare_xy(
 ) -> DataFrame:
     """One row per (id, target): the target's value as int ``label`` and the items as doubles."""
     targets = list(TARGETS if targets is None else targets)
-    unknown = [t for t in targets if t not in curated.columns]
+    unknown = [t for t in targets if t not in TARGETS]
     if unknown:
         raise ValueError(f"unknown target(s): {', '.join(unknown)}")
     stacked = F.explode(

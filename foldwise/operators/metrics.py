@@ -138,7 +138,9 @@ def class_report(
     scope = scope if scope is not None else group[:-1]
     labels = truth_labels(preds, scope).withColumnRenamed("label", "cls")
     counts = class_counts(cell_counts(preds, group), group)
-    per_class = with_class_scores(counts.join(labels, [*scope, "cls"], "inner"))
+    # A class for which a model has no row left still gets its row of zeros.
+    grid = preds.select(*group).distinct().join(labels, scope)
+    per_class = with_class_scores(grid.join(counts, [*group, "cls"], "left").fillna(0, ["tp", "predicted", "support"]))
     classes = per_class.select(
         *group,
         F.col("cls").cast("string").alias("row_name"),

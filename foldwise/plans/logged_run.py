@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from foldwise.operators import diagnostics, inference, metrics, ranking, selection
 from foldwise.operators.folds import fold_balance_audit as _fold_balance_audit
+from foldwise.session import job_dir
+from foldwise.sinks import reports
 from foldwise.sources.tables import Tables
 
 GROUP = metrics.GROUP
@@ -155,18 +157,29 @@ def bootstrap_ci(spark: SparkSession, folder: str, n_boot: int = 1000, seed: int
     return out.select(*GROUP, "metric", "n_folds", "mean", "std", "ci_lower", "ci_upper")
 
 
-def significance_report(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    preds = _preds(t)
+def significance_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pair tests as one CSV and a p-value matrix per target and test; return the pairs."""
+    base = out_dir or job_dir(spark, "significance_report", folder)
+    pairs = significant_pairs(spark, folder)
+    reports.write_csv_file(pairs, f"{base}/pairs")
+    schema = pairs.schema
+    pairs = reports.read_csv(spark, f"{base}/pairs", schema)
+    reports.write_partitioned_csv(inference.pvalue_matrix(pairs), f"{base}/matrices", ["variant", "target", "test"])
+    return pairs
+
+
+def significant_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Paired tests of every two models of a target."""
+    preds = _preds(Tables(spark, folder))
     return inference.significance_report(preds, metrics.fold_metrics(preds))
 
 
 def pvalue_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return inference.pvalue_matrix(significance_report(spark, folder))
+    return inference.pvalue_matrix(significant_pairs(spark, folder))
 
 
 def significant_pair_share(spark: SparkSession, folder: str) -> DataFrame:
-    return inference.significant_pair_share(significance_report(spark, folder))
+    return inference.significant_pair_share(significant_pairs(spark, folder))
 
 
 def zero_recall_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,10 @@ def outer_split_rows(t: Tables, targets: list[str] | None = None, variant: str =
         .select("target", "screening_id", "fold")
         .distinct()
     )
-    return labelled(t, targets).join(scored, ["target", "screening_id"])
+    # Only the scored screenings go through curation, with all their versions.
+    own = t.screenings.join(scored.select("screening_id").distinct(), "screening_id", "left_semi")
+    curated = curate.curated(own, t.stage_groupings, curate.MODEL_COLUMNS)
+    return features.prepare_xy(curated, targets).join(scored, ["target", "screening_id"])
 
 
 def ingest_screenings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
