@@ -3,9 +3,10 @@
 Each permutation gives two signature values, the smallest and the largest hash,
 so half as many permutations fill a signature. Bands of the signature bring
 likely duplicates into common buckets. Documents with equal sets are one class
-from the start. Within buckets, classes are compared with the best connected one
-first; what that joins needs no further comparison, and only classes of a bucket
-that are still apart are compared with each other.
+from the start. Within buckets, classes are compared with the best connected one,
+the lead; what that joins needs no further comparison. Classes of a bucket that are
+still apart can only be linked if they share enough of their differences from the
+lead, so only those that do are compared with each other.
 """
 
 from __future__ import annotations
@@ -105,6 +106,50 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> Data
     return map_arrow(pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b"), run, "a long, b long")
 
 
+def differences(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """For each ``lead`` and ``class``: the shingles that only one of them has.
+
+    ``apart`` tells whether the two are not linked. Take a class x apart from the
+    lead and any class y linked with x. Then x and y share more than
+    (|dy| + c * (|lead| - |y|)) / 2 of their differences dx and dy from the lead,
+    where c = (100 - percent) / (100 + percent). So among any ``needed`` shingles
+    of dy, at least one is in dx.
+    """
+    left, right = (sets.withColumnsRenamed({"class": c, "shingles": f"set_{c}"}) for c in ("class", "lead"))
+    up, down = 100 + percent, 100 - percent
+
+    def run(batches):
+        for batch in batches:
+            differ, needed, apart = [], [], []
+            for own, lead in zip(batch.column("set_class"), batch.column("set_lead")):
+                own, lead = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (own, lead))
+                one = np.setxor1d(own, lead, assume_unique=True)
+                differ.append(one.view(np.int64))
+                needed.append(len(one) - (up * len(one) + down * (len(lead) - len(own))) // (2 * up))
+                apart.append(up * len(one) > down * (len(own) + len(lead)))
+            columns = [batch.column("lead"), batch.column("class"), pa.array(apart, pa.bool_()), pa.array(needed, pa.int64()), pa.array(differ, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["lead", "class", "apart", "needed", "differ"])
+
+    both = pairs.join(left, "class").join(right, "lead").select("lead", "class", "set_class", "set_lead")
+    return map_arrow(both, run, "lead long, class long, apart boolean, needed long, differ array<long>")
+
+
+def sharing_differences(known: DataFrame) -> DataFrame:
+    """Pairs ``x``, ``y`` of a class and its lead, or of classes with one lead, that could be linked.
+
+    The rarest differences of y are looked up; those no other class has find nothing.
+    """
+    each = known.select("lead", "class", F.explode("differ").alias("shingle"))
+    common = written(each.groupBy("lead", "shingle").agg(F.count("*").alias("n")).where("n > 1"), "near_dup")
+    shared = each.join(common, ["lead", "shingle"]).groupBy("lead", "class").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    shared = written(known.withColumn("alone", F.size("differ")).drop("differ").join(shared, ["lead", "class"]), "near_dup")
+    looked_up = F.greatest(F.col("needed") - F.col("alone") + F.size("shared"), F.lit(0)).cast("int")
+    y = shared.select("lead", F.col("class").alias("y"), F.explode(F.slice("shared", F.lit(1), looked_up)["shingle"]).alias("shingle"))
+    x = shared.where("apart").select("lead", F.col("class").alias("x"), F.explode(F.col("shared")["shingle"]).alias("shingle"))
+    linked = known.where("not apart").select(F.col("class").alias("x"), F.col("lead").alias("y"))
+    return x.join(y, ["lead", "shingle"]).where("x != y").select("x", "y").distinct().union(linked)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Groups of documents linked by near-equal shingle sets.
 
@@ -136,19 +181,25 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     tested, roots = links, spark.createDataFrame([], "node long, root long")
 
     # First every class with the best of its buckets' leads, then with all of them,
-    # then whatever classes of one bucket are still in different components.
+    # then the classes still in different components that share differences from a lead.
+    best = written(members.groupBy(F.col("class").alias("a")).agg(F.max("lead").alias("lead")).select("a", F.col("lead.class").alias("b")), "near_dup")
     for step in ("one lead", "all leads", "all apart"):
         if step == "one lead":
-            pairs = members.groupBy(F.col("class").alias("a")).agg(F.max("lead").alias("lead")).select("a", F.col("lead.class").alias("b")).where("a != b")
+            pairs = best.where("a != b")
         else:
             placed = members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
             mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
             placed = written(placed.join(written(mixed, "near_dup"), "band", "left_semi"), "near_dup")
-            other = placed.select("band", F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-            if step == "all leads":
-                other = other.join(placed.select("band", F.col("lead.class").alias("b")).distinct(), ["band", "b"], "left_semi")
-            apart = placed.join(other, "band").where((F.col("root") != F.col("root_b")) & sizes(F.col("n"), F.col("n_b")))
-            pairs = apart.select(F.greatest("class", "b").alias("a"), F.least("class", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
+            own = placed.select(F.col("class").alias("x"), F.col("n").alias("n_x"), F.col("root").alias("root_x")).distinct()
+            other = own.withColumnsRenamed({"x": "y", "n_x": "n_y", "root_x": "root_y"})
+            pairs = placed.select(F.col("class").alias("x"), F.col("lead.class").alias("y")).where("x != y").distinct()
+            if step == "all apart":
+                # A lead's own best lead is nearer to the text that a group was copied from.
+                led = placed.select("class", F.col("lead.class").alias("a")).distinct().join(best, "a")
+                known = differences(led.select("class", F.col("b").alias("lead")).where("class != lead").distinct(), sets, percent)
+                pairs = written(sharing_differences(written(known, "near_dup")), "near_dup")
+            apart = pairs.join(own, "x").join(other, "y").where((F.col("root_x") != F.col("root_y")) & sizes(F.col("n_x"), F.col("n_y")))
+            pairs = apart.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
         pairs = written(pairs, "near_dup")
         tested = tested.union(pairs)
         links = links.union(written(confirmed(pairs, sets, percent), "near_dup"))

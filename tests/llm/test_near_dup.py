@@ -53,6 +53,22 @@ def test_groups_equal_those_of_all_pairs(spark, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_many_copies_of_one_text(spark):
+    rng = random.Random(7)
+    text = [f"w{i}" for i in range(90)]
+    rows = [(0, " ".join(text))]
+    for i in range(1, 250):
+        # Some copies are linked with the first text, some only with each other.
+        copy = list(text) if i % 3 else rows[rng.randrange(len(rows))][1].split()
+        for _ in range(rng.randrange(1, 9)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randrange(2)] = rng.choice([[], [f"x{rng.randrange(300)}"]])
+        rows.append((i, " ".join(copy)))
+    got = near_dup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=2).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == sorted(brute_force(rows, 2))
+    assert 10 < sum(r.kept for r in got) < 200
+
+
 def test_empty_table(spark):
     assert near_dup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
