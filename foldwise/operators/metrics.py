@@ -38,9 +38,9 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num / den).otherwise(F.lit(0.0))
 
 
-def cell_counts(preds: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows per (keys, label, pred)."""
-    return preds.groupBy(*keys, "label", "pred").agg(F.count(F.lit(1)).alias("n"))
+def cell_counts(preds: DataFrame, keys: list[str], count: str | None = None) -> DataFrame:
+    """Rows per (keys, label, pred); each row stands for ``count`` of them if that column is named."""
+    return preds.groupBy(*keys, "label", "pred").agg((F.sum(count) if count else F.count(F.lit(1))).alias("n"))
 
 
 def class_counts(cells: DataFrame, keys: list[str]) -> DataFrame:
@@ -82,10 +82,10 @@ def with_class_scores(counts: DataFrame) -> DataFrame:
     )
 
 
-def fold_metrics(preds: DataFrame, group: list[str] = GROUP, fold: str = "fold") -> DataFrame:
+def fold_metrics(preds: DataFrame, group: list[str] = GROUP, fold: str = "fold", count: str | None = None) -> DataFrame:
     """Accuracy, balanced accuracy and macro precision, recall and F1 per (group, fold)."""
     keys = [*group, fold]
-    scored = with_class_scores(class_counts(cell_counts(preds, keys), keys))
+    scored = with_class_scores(class_counts(cell_counts(preds, keys, count), keys))
     return scored.groupBy(*keys).agg(
         F.sum("support").alias("n_rows"),
         (F.sum("tp") / F.sum("support")).alias("accuracy"),

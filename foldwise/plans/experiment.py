@@ -50,18 +50,11 @@ def _linear(kind):
             return linear.logistic(spark, train, test, keys, feats, cc)
         if kind == "svm_linear":
             return linear.linear_svm(spark, train, test, keys, feats, cc)
-        return linear.rbf_svm(spark, train, test, keys, feats, cc, n_landmarks=RBF_LANDMARKS, fit_options=RBF_GRID_FIT)
+        return linear.rbf_svm(spark, train, test, keys, feats, cc)
 
     return run
 
 
-RBF_LANDMARKS = 32
-# Inside the nested grid the kernel machines get a bounded Newton budget
-# (6 steps per smoothing width, 15 at the last): an approximation that keeps
-# 12 candidates x class pairs x splits affordable.
-RBF_GRID_FIT = {"max_stage_iter": 6, "max_iter": 15}
-
-
 def _tree(spark, train, test, keys, feats, cands):
     cc = [
         {"max_depth": None if c.get("max_depth") in (None, "None") else int(c["max_depth"]),
@@ -170,7 +163,7 @@ def run_study(
         if _exists(spark, done):
             continue
         mc = cands[m]
-        outer, scores = nested.nested_cv(spark, train, test, TRAINERS[m], feats, [x[1] for x in mc])
+        outer, scores = nested.nested_cv(spark, train, test, TRAINERS[m], feats, [x[1] for x in mc], by_row=m == "dummy")
         ctab = spark.createDataFrame(
             [(i, p) for i, _, p in mc], "cand_ord int, params array<struct<name:string,value:string>>"
         )
@@ -304,7 +297,7 @@ def grid_search(spark: SparkSession, folder: str, models: list[str] | None = Non
     test = written(spark, test, f"{run}/splits/test")
     out = None
     for m in models:
-        outer, scores = nested.nested_cv(spark, train, test, TRAINERS[m], list(ITEMS), [x[1] for x in cands[m]])
+        outer, scores = nested.nested_cv(spark, train, test, TRAINERS[m], list(ITEMS), [x[1] for x in cands[m]], by_row=m == "dummy")
         outer.write.mode("overwrite").parquet(f"{run}/refit/model_key={m}")
         s = written(spark, scores, f"{run}/scores/model_key={m}").select(
             "target", F.col(nested.OUTER).cast("int").alias("fold"), F.lit(m).alias("model_key"),
