@@ -94,3 +94,12 @@ def split_labels(train: DataFrame) -> dict[str, list[int]]:
     """Sorted training labels of every split (a small per-split summary)."""
     rows = train.groupBy(SID).agg(F.array_sort(F.collect_set("label")).alias("labels")).collect()
     return {r[SID]: list(r["labels"]) for r in rows}
+
+
+def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with its groups dealt over the whole cluster.
+
+    Small tables with much work per group would otherwise end up in one task,
+    since adaptive execution merges partitions by their size.
+    """
+    return df.repartition(4 * df.sparkSession.sparkContext.defaultParallelism, *keys)
