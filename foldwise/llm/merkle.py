@@ -3,6 +3,8 @@
 Sentences are the leaves, paragraphs (lines) hash their sentences, sections hash
 a run of paragraphs and the root hashes the sections. A section ends after a
 paragraph whose hash ends in 0, so an inserted paragraph moves no other border.
+Long sentences, and long texts without any sentence end, are several leaves; what
+stands in front of a border decides on it, so an edit moves only the next ones.
 Equal roots mean equal texts; below differing roots only the branches that differ
 need a look.
 """
@@ -16,10 +18,35 @@ from foldwise.llm.common import text_code, written
 
 SENTENCE_END = r"(?<=[.!?]) "
 
+# Sentences from LONG characters on are cut where the hash of three characters
+# says so, about once in BORDER characters, and after MOST where none does.
+LONG = 100
+BORDER = 32
+LEAST, MOST = 20, 80
+# Possible borders are marked by a line feed, which no sentence holds.
+PIECE = rf"(?s).{{{LEAST},{MOST}}}?\n(?=.{{{LEAST}}})|.{{{MOST}}}(?=.{{{LEAST}}})|.+"
+
+
+def _pieces(sentence: Column) -> Column:
+    """A long sentence in pieces; all but the last end in a line feed, so they differ from sentences."""
+
+    def marked(chars):
+        border = lambda i, c: F.hash(F.get(chars, i - 2), F.get(chars, i - 1), c).bitwiseAND(BORDER - 1) == 0
+        return F.array_join(F.transform(chars, lambda c, i: F.when(border(i, c), F.concat(c, F.lit("\n"))).otherwise(c)), "")
+
+    text = F.transform(F.array(F.split(sentence, "")), marked)[0]
+    cut = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda p: F.translate(p, "\n", ""))
+    return F.split(F.array_join(cut, "\n"), r"(?<=\n)", -1)
+
+
+def _leaves(paragraph: Column) -> Column:
+    """The sentences of a paragraph in order, long ones in pieces."""
+    return F.flatten(F.transform(F.split(paragraph, SENTENCE_END, -1), lambda s: F.when(F.length(s) < LONG, F.array(s)).otherwise(_pieces(s))))
+
 
 def tree(text: Column) -> Column:
     """``root``, ``sections`` and ``paragraphs`` (hashes in order), and short ``leaves``."""
-    sentences = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda p: F.transform(F.split(p, SENTENCE_END, -1), F.md5))
+    sentences = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda p: F.transform(_leaves(p), F.md5))
     return _upper(sentences)
 
 
@@ -86,16 +113,16 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     the same result each.
     """
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select("doc_id", text_code().alias("code"), text.alias("text"))
+    # Both joins and the grouping use this key, so each text is dealt once; its null ids are equal.
+    keyed = docs.select(F.struct("doc_id", text_code().alias("code")).alias("key"), text.alias("text"))
     order = written(next_documents(docs), "merkle")
-    wanted = order.select(F.col("next.doc_id").alias("doc_id"), F.col("next.code").alias("code"), F.struct("doc_id", "code").alias("for"), F.floor(F.col("n_chars") / 2).cast("int").alias("half"))
-    given = keyed.join(wanted, keyed["doc_id"].eqNullSafe(wanted["doc_id"]) & (keyed["code"] == wanted["code"]))
+    wanted = order.select(F.col("next").alias("key"), F.struct("doc_id", "code").alias("for"), F.floor(F.col("n_chars") / 2).cast("int").alias("half"))
+    given = keyed.join(wanted, "key")
     # Repeated rows would hand over the same half more than once.
     heads = given.select("for", F.substring("text", F.lit(1), F.col("half")).alias("head"), tree(F.col("text")).alias("tree"), "half")
     heads = heads.groupBy("for").agg(F.first(F.struct("head", "half", F.struct("tree.root", "tree.leaves").alias("tree"))).alias("h"))
-    heads = heads.select(F.col("for.doc_id").alias("for_id"), F.col("for.code").alias("for_code"), "h.*")
-    joined = keyed.join(heads, keyed["doc_id"].eqNullSafe(heads["for_id"]) & (keyed["code"] == heads["for_code"]))
+    joined = keyed.join(heads.select(F.col("for").alias("key"), "h.*"), "key")
     n = F.length("text")
-    out = joined.select("doc_id", "text", n.cast("long").alias("n_chars"), F.concat(F.substring("text", F.lit(1), n - F.col("half")), "head").alias("edited"), F.col("tree").alias("next_tree"))
+    out = joined.select("key.doc_id", "text", n.cast("long").alias("n_chars"), F.concat(F.substring("text", F.lit(1), n - F.col("half")), "head").alias("edited"), F.col("tree").alias("next_tree"))
     out = out.withColumns({"own": tree(F.col("text")), "edited_tree": tree(F.col("edited"))})
     return out.select("doc_id", "n_chars", "edited", "own", "edited_tree", likeness(F.col("own"), F.col("edited_tree")).alias("near_edited"), likeness(F.col("own"), F.col("next_tree")).alias("near_next"))
