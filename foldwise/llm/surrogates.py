@@ -1,7 +1,8 @@
 """Replace personal data by keyed surrogates of the same type and form.
 
 Entities are e-mail addresses, card, phone and social-security numbers, IP
-addresses, and the names of people after a form of address. Each distinct entity
+addresses, and the names of people: after a form of address, and wherever parts of
+such a name stand capitalised elsewhere in the same document. Each distinct entity
 gets one surrogate for the whole corpus, drawn from a keyed hash, so mentions of
 the same person or number stay linked. Surrogates are checked against each other
 and against all real entities and drawn again until none collide.
@@ -29,6 +30,8 @@ PATTERNS = {
     "person": rf"(?<!\w){TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# What may follow a name within its word.
+SUFFIX = r"(?:'[sS])?['-]*$"
 
 # Sixteen syllables for each script, one per hexadecimal digit, and endings of given names.
 SYLLABLES = {
@@ -38,9 +41,29 @@ SYLLABLES = {
 ENDINGS = {"latin": ("na", "n"), "cyrillic": ("на", "н")}
 
 
+def _bare(part: Column) -> Column:
+    """A part of a name without a genitive or closing mark."""
+    return F.regexp_replace(part, SUFFIX, "")
+
+
+def _pattern(text: Column) -> Column:
+    """ANY, and the names that the text gives after a form of address, also without one."""
+    titled = F.regexp_extract_all(text, F.lit(PATTERNS["person"]), F.lit(0))
+    parts = F.flatten(F.transform(titled, lambda m: F.transform(F.split(F.regexp_replace(m, "^" + TITLE, ""), " "), _bare)))
+    parts = F.array_distinct(F.filter(parts, lambda p: F.length(p) > 1))
+    # Longer names come before those they start with.
+    ordered = F.transform(F.sort_array(F.transform(parts, lambda p: F.struct(F.lower(p).alias("low"), p.alias("part"))), asc=False), lambda s: s["part"])
+
+    def build(names):
+        word = F.concat(F.lit(rf"(?=\p{{Lu}})(?!{PATTERNS['email']})(?iu:"), names, F.lit(r")(?![\p{L}\p{M}])"))
+        return F.when(names == "", ANY).otherwise(F.concat(F.lit(ANY + r"|(?<!\p{L})"), word, F.lit("(?: "), word, F.lit("){0,2}")))
+
+    return F.when(text.rlike(PATTERNS["person"]), F.transform(F.array(F.array_join(ordered, "|")), build)[0]).otherwise(ANY)
+
+
 def _kind(match: Column) -> Column:
-    """The kind of a match of ANY."""
-    out = F.when(F.contains(match, F.lit("@")), "email").when(match.rlike("^" + TITLE), "person").when(match.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
+    """The kind of a match; only people's names hold no digit and no @."""
+    out = F.when(F.contains(match, F.lit("@")), "email").when(~match.rlike("[0-9]"), "person").when(match.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
     return out.when(match.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn").when(match.rlike(r"^\d{4}[ -]|^\d{13}"), "card").otherwise("phone")
 
 
@@ -49,14 +72,15 @@ def entities(match: Column) -> Column:
 
     A person gives one entity per part of the name, so "Mrs Ann Lee" and "Mrs
     Lee" share the surname. The prefix tells kind, script and, for given names,
-    gender.
+    gender. A name without a form of address gives none: it repeats parts of others.
     """
     kind = _kind(match)
     name = F.split(F.regexp_replace(match, "^" + TITLE, ""), " ")
     script = F.when(match.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     gender = F.when(match.rlike(rf"^(?:{FEMALE})\b"), "f").otherwise("m")
-    parts = F.transform(name, lambda p, i: F.concat(F.when(i == F.size(name) - 1, F.concat(F.lit("surname:"), script)).otherwise(F.concat(F.lit("given-"), gender, F.lit(":"), script)), F.lit(":"), F.lower(p)))
+    parts = F.transform(name, lambda p, i: F.concat(F.when(i == F.size(name) - 1, F.concat(F.lit("surname:"), script)).otherwise(F.concat(F.lit("given-"), gender, F.lit(":"), script)), F.lit(":"), F.lower(_bare(p))))
     digits = F.concat(kind, F.lit("::"), F.regexp_replace(match, r"\D", ""))
+    parts = F.when(match.rlike("^" + TITLE), parts).otherwise(F.array().cast("array<string>"))
     return F.when(kind == "person", parts).when(kind.isin("email", "ip"), F.array(F.concat(kind, F.lit("::"), F.lower(match)))).otherwise(F.array(digits))
 
 
@@ -121,13 +145,23 @@ def _poured(match: Column, digits: Column) -> Column:
     return F.aggregate(F.split(match, ""), start, step, lambda s: s["out"])
 
 
+def _named(part: Column, last: Column, known: Column) -> Column:
+    """The surrogate of a part of a name; the last part is a surname if it is known as one."""
+    found = F.array_sort(F.filter(F.map_keys(known), lambda k: F.upper(k).endswith(F.upper(F.concat(F.lit(":"), _bare(part))))))
+    # "surname" sorts behind "given".
+    entity = F.when(last, F.try_element_at(found, F.lit(-1))).otherwise(F.try_element_at(found, F.lit(1)))
+    return F.coalesce(F.element_at(known, entity), _bare(part))
+
+
 def _replacement(match: Column, known: Column) -> Column:
     """The text that stands in for a match: surrogate values in the match's own form."""
     kind, wanted = _kind(match), entities(match)
     first = F.element_at(known, F.get(wanted, F.lit(0)))
     title = F.regexp_extract(match, "^" + TITLE, 0)
-    loud = F.regexp_replace(match, "^" + TITLE, "") == F.upper(F.regexp_replace(match, "^" + TITLE, ""))
-    part = F.transform(wanted, lambda e: F.initcap(F.element_at(known, e)))
+    name = F.regexp_replace(match, "^" + TITLE, "")
+    loud, words = name == F.upper(name), F.split(name, " ")
+    new = lambda p, i: F.when(title == "", _named(p, i == F.size(words) - 1, known)).otherwise(F.element_at(known, F.get(wanted, i)))
+    part = F.transform(words, lambda p, i: F.concat(F.initcap(new(p, i)), F.regexp_extract(p, SUFFIX, 0)))
     person = F.concat(title, F.when(loud, F.upper(F.array_join(part, " "))).otherwise(F.array_join(part, " ")))
     return F.when(kind == "person", person).when(kind.isin("email", "ip"), first).otherwise(_poured(match, first))
 
@@ -142,8 +176,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     columns = [c for c in docs.columns if c not in ("text", "n_replaced")]
     rest = F.struct(*columns).alias("rest")
     holds = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
-    matches = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    found = written(docs.where(holds).select(rest, F.split("text", ANY, -1).alias("between"), matches.alias("matches")), "surrogates")
+    searched = docs.where(holds).select(rest, "text", _pattern(F.col("text")).alias("pattern"))
+    matches = F.regexp_extract_all("text", F.col("pattern"), F.lit(0))
+    found = written(searched.select("rest", F.split("text", F.col("pattern"), -1).alias("between"), matches.alias("matches")), "surrogates")
     # Row numbers of a written table don't change when a task is repeated.
     found = written(found.withColumn("row", F.monotonically_increasing_id()), "surrogates")
     named = found.select("row", F.explode(F.array_distinct(F.flatten(F.transform("matches", entities)))).alias("entity"))

@@ -40,6 +40,28 @@ def test_surrogates_keep_form_and_links(spark):
     assert all(real not in (t or "").lower() for t in text.values() for real in ("ann", "bob@", "988", "42.144", "4041"))
 
 
+def test_names_are_replaced_without_a_form_of_address_too(spark):
+    # Invented people.
+    rows = [
+        (1, "Ann came. Mrs Ann Lee agreed. Ann Lee signed; LEE's car, Leeds and Annie stay. Write to Ann Lee@mail.example.org."),
+        (2, "Ann Lee is not introduced here. Call 988-555-2485."),
+        (3, "Mr Lee Smith met Mrs Lee's son. Lee Smith and Lee left."),
+        (4, "Г-жа Анна Петрова. Анна Петрова и Петрова."),
+    ]
+    out = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "a key for this test").collect()
+    text = {r.doc_id: r.text for r in out}
+    m = re.fullmatch(r"(\w+) came\. Mrs (\w+) (\w+) agreed\. (\w+) (\w+) signed; ([A-Z]+)'s car, Leeds and Annie stay\. Write to (\w+) \w+@\w+\.example\.com\.", text[1])
+    assert m, text[1]
+    assert m[1] == m[2] == m[4] == m[7] != "Ann" and m[3] == m[5] == m[6].capitalize() != "Lee"
+    assert text[2].startswith("Ann Lee is not introduced here.")
+    n = re.fullmatch(r"Mr (\w+) (\w+) met Mrs (\w+)'s son\. (\w+) (\w+) and (\w+) left\.", text[3])
+    assert n, text[3]
+    assert n[1] == n[4] != "Lee" and n[2] == n[5] != "Smith" and n[3] == n[6] == m[3]
+    c = re.fullmatch(r"Г-жа (\w+) (\w+)\. (\w+) (\w+) и (\w+)\.", text[4])
+    assert c and c[1] == c[3] != "Анна" and c[2] == c[4] == c[5] != "Петрова"
+    assert {r.doc_id: r.n_replaced for r in out} == {1: 6, 2: 1, 3: 4, 4: 3}
+
+
 def test_collisions_are_drawn_again(spark, monkeypatch):
     draw = surrogates.draw
     # The first two draws give everyone the same surrogate.
