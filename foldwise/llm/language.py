@@ -30,18 +30,21 @@ def learn(docs: DataFrame, sample: int = SAMPLE_DOCS) -> tuple[list[str], dict[s
     """Languages and network weights, learnt from ``text`` and ``lang`` of a bounded sample.
 
     The sample is drawn by a hash of the text, so it doesn't depend on the order
-    of rows; about ``sample`` documents of each language are taken.
+    of rows; about ``sample`` distinct texts of each language are taken, however
+    many copies the table holds.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    code = F.xxhash64("text")
+    counts = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count_distinct(code).alias("n")).collect()}
     names = sorted(counts)
     if not names:
         return [], {}
     share = F.create_map(*(F.lit(x) for name in names for x in (name, min(1.0, sample / counts[name]))))
     place = lambda i: F.pmod(F.xxhash64("text", i), F.length("text")).cast("int") + 1
     windows = F.transform(F.sequence(F.lit(1), F.lit(WINDOWS)), lambda i: F.substring("text", place(i), F.lit(WINDOW_BYTES)))
-    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.element_at(share, F.col("lang")) * (1 << 30))
-    rows = sorted(tuple(r) for r in drawn.select("lang", F.explode(windows)).limit(2 * WINDOWS * sample * len(names)).collect())
+    drawn = usable.where(F.pmod(code, F.lit(1 << 30)) < F.element_at(share, F.col("lang")) * (1 << 30))
+    texts = drawn.select("lang", code.alias("code"), windows.alias("windows")).distinct()
+    rows = sorted(tuple(r) for r in texts.select("lang", F.explode("windows")).collect())
     data = np.full((WINDOW_BYTES, len(rows)), ord(" "), np.uint8)
     for i, (_, text) in enumerate(rows):
         own = np.frombuffer(text.encode()[:WINDOW_BYTES], np.uint8)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from foldwise.llm import gru, language
 from foldwise.llm.queries import document_languages
@@ -45,3 +46,17 @@ def test_odd_texts(spark):
     nothing = docs.limit(0)
     assert language.identify(docs, language.learn(nothing)).where("lang_pred != 'und'").isEmpty()
     assert language.identify(nothing, language.learn(nothing)).count() == 0
+
+
+def test_copies_do_not_crowd_out_the_sample(spark, monkeypatch):
+    # Made-up texts; the copied one is the first that a draw by hash takes.
+    texts = spark.range(2000).select(F.concat(F.lit("copied text "), "id").alias("text"))
+    copied = texts.orderBy(F.pmod(F.xxhash64("text"), F.lit(1 << 30))).first().text
+    rows = [("aa", copied)] * 3000 + [(lang, f"{lang} text {i}") for lang in ("aa", "bb") for i in range(60)]
+    docs = spark.createDataFrame([(i, lang, text) for i, (lang, text) in enumerate(rows)], "doc_id long, lang string, text string")
+    seen = {}
+    monkeypatch.setattr(language.gru, "train", lambda data, labels, n: seen.update(data=data, labels=labels) or {})
+    assert language.learn(docs, sample=20)[0] == ["aa", "bb"]
+    for k in (0, 1):
+        windows = {bytes(c) for c in seen["data"][:, seen["labels"] == k].T}
+        assert len(windows) > 15
