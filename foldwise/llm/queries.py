@@ -8,7 +8,21 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm import bpe, language, line_dedup, merkle, near_dup, packing, repeats, secret_scan, surrogates, top_k
+from foldwise.llm import (
+    bpe,
+    centroids,
+    language,
+    lexical_search,
+    line_dedup,
+    merkle,
+    near_dup,
+    packing,
+    repeats,
+    secret_scan,
+    sentencepiece_bpe,
+    surrogates,
+    top_k,
+)
 from foldwise.sources.tables import read_table
 
 
@@ -78,3 +92,21 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without passages of 50 words or more that earlier documents hold."""
     out = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_in_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece token count of every document, and digests of the ids and of the decoded text."""
+    out = sentencepiece_bpe.encode_decode(read_table(spark, sf_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return out.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), bpe.digest("decoded").alias("decoded_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One of 40 clusters for every vector of 64 components, after five rounds."""
+    out = centroids.cluster(centroids.quantized(read_table(spark, sf_dir, "embeddings"), 64), k=40, rounds=5, seed=2)
+    return out.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroids.digest(F.col("centroid")).alias("centroid_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    return lexical_search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), 20)
