@@ -7,16 +7,15 @@ and warnings in the same layout as a logged scoring run
 (``fold_predictions``, ``tuning_log``, ``model_grid``). Every report job of
 ``reports`` and ``logged_run`` can then read the study folder directly.
 
-Each finished model result is written as soon as it completes, keyed by a
-fingerprint of the input and the parameters; a rerun reuses finished
-results, recomputes the missing ones, and writes the reports once all exist.
+Each finished (target, model) result is committed as soon as it completes, in a
+folder named after the input files and the parameters; a rerun reuses committed
+results, computes the missing ones, and writes the reports once all exist.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +25,9 @@ from foldwise.models import knn as knn_model
 from foldwise.models import linear, tree
 from foldwise.operators import curate, features, folds, nested, profile, selection
 from foldwise.session import job_dir
+from foldwise.sinks.results import ResultStore, input_code
 from foldwise.sinks.tables import written
-from foldwise.sources.tables import ITEMS, MODEL_ORDER, TARGETS, Tables
+from foldwise.sources.tables import ITEMS, MODEL_ORDER, TARGETS, Tables, table_path
 
 CAND = nested.CAND
 
@@ -91,23 +91,6 @@ def model_candidates(model_grid: DataFrame) -> dict[str, list[tuple[int, dict, l
     return out
 
 
-def fingerprint(folder: str, params: dict) -> str:
-    """Input files (name, size, mtime) and parameters; a change gives a new result folder."""
-    parts = []
-    for f in sorted(os.listdir(folder)) if os.path.isdir(folder) else []:
-        p = os.path.join(folder, f)
-        st = os.stat(p)
-        parts.append(f"{f}:{st.st_size}:{int(st.st_mtime)}")
-    parts.append(json.dumps(params, sort_keys=True))
-    return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def run_study(
     spark: SparkSession,
     folder: str,
@@ -125,88 +108,100 @@ def run_study(
     """Run (or resume) the study; return the folder holding its run tables."""
     t = Tables(spark, folder)
     targets = list(TARGETS if targets is None else targets)
-    grid = t.model_grid
-    cands = model_candidates(grid)
-    order = [m for m in MODEL_ORDER if m in cands] + sorted(m for m in cands if m not in MODEL_ORDER)
-    models = [m for m in order if models is None or m in models]
     params = dict(targets=targets, models=models, max_outer=max_outer, max_inner=max_inner, outer_seed=outer_seed,
                   inner_seed=inner_seed, variant=variant, fe=use_interactions, group=group_rare)
-    out_dir = out_dir or job_dir(spark, "study", os.path.abspath(folder))
-    run = f"{out_dir}/{fingerprint(folder, params)}"
-
-    checked = curate.validate(curate.latest_versions(t.screenings), t.stage_groupings)
-    cols = t.screenings.columns
-    c = written(spark, checked.where("valid").select(*cols), f"{run}/curated")
-    written(spark, checked.where(~F.col("valid")).select(*cols, "reason"), f"{run}/quarantine")
+    paths = [table_path(folder, n) for n in ("screenings", "stage_groupings", "item_groups", "model_grid")]
+    run = f"{out_dir or job_dir(spark, 'study', os.path.abspath(folder))}/{input_code(spark, paths, params)}"
     feats = list(ITEMS)
-    if use_interactions:
-        specs = features.interaction_spec_list(t.item_groups)
-        c = c.select("*", *features.interaction_columns(specs))
-        feats += [n for _, _, n in specs]
-    labelled = features.prepare_xy(c, targets, feats)
-    if group_rare is not None:
-        grouped = features.group_rare_classes(labelled.where(F.col("target") == "stage"), group_rare)
-        labelled = labelled.where(F.col("target") != "stage").unionByName(
-            grouped.withColumn("label", F.col("grouped_label")).drop("grouped_label")
-        )
-    dist = profile.class_distribution(labelled)
-    written(spark, dist, f"{run}/profile/class_distribution")
-    written(spark, profile.dataset_quality(t.screenings), f"{run}/profile/quality")
-    plan = written(spark, folds.fold_plan(dist, max_outer, max_inner), f"{run}/fold_plan")
-    with_folds = written(spark, nested.outer_folds(labelled, plan, outer_seed), f"{run}/outer_folds")
-    train, test, warns = nested.nested_splits(with_folds, max_inner, inner_seed)
-    train = written(spark, train, f"{run}/splits/train")
-    test = written(spark, test, f"{run}/splits/test")
-    written(spark, warns, f"{run}/warnings_by_fold")
+    specs = features.interaction_spec_list(t.item_groups) if use_interactions else []
+
+    def labelled() -> DataFrame:
+        checked = curate.validate(curate.latest_versions(t.screenings), t.stage_groupings)
+        cols = t.screenings.columns
+        c = written(spark, checked.where("valid").select(*cols), f"{run}/curated")
+        written(spark, checked.where(~F.col("valid")).select(*cols, "reason"), f"{run}/quarantine")
+        written(spark, profile.dataset_quality(t.screenings), f"{run}/profile/quality")
+        if specs:
+            c = c.select("*", *features.interaction_columns(specs))
+        rows = features.prepare_xy(c, targets, feats + [n for _, _, n in specs])
+        if group_rare is None:
+            return rows
+        grouped = features.group_rare_classes(rows.where(F.col("target") == "stage"), group_rare)
+        grouped = grouped.withColumn("label", F.col("grouped_label")).drop("grouped_label")
+        return rows.where(F.col("target") != "stage").unionByName(grouped)
+
+    cross_validate(spark, run, labelled, targets, feats + [n for _, _, n in specs], t.model_grid, models, TRAINERS, variant,
+                   max_outer, max_inner, outer_seed, inner_seed)
+    return run
+
+
+def cross_validate(
+    spark: SparkSession,
+    run: str,
+    labelled: Callable[[], DataFrame],
+    targets: list[str],
+    feats: list[str],
+    grid: DataFrame,
+    models: list[str] | None = None,
+    trainers: dict = TRAINERS,
+    variant: str = "base",
+    max_outer: int = 5,
+    max_inner: int = 3,
+    outer_seed: int = 42,
+    inner_seed: int = 123,
+) -> None:
+    """Nested cross-validation of the registry's models, laid out in ``run`` as a scoring run.
+
+    ``labelled`` gives one row per (screening_id, target) with label and features; it is
+    called only if the run has no folds yet. A model takes all targets that lack its
+    result in one batch, and each (target, model) result is committed on its own. After a
+    stop only missing results are computed; a rerun of a complete run computes nothing.
+    """
+    store = ResultStore(spark, run)
+    if "all" in store.finished("(published)"):
+        return
+    if not store.prepared():
+        rows = labelled()
+        dist = written(spark, profile.class_distribution(rows), f"{run}/profile/class_distribution")
+        plan = written(spark, folds.fold_plan(dist, max_outer, max_inner), f"{run}/fold_plan")
+        with_folds = written(spark, nested.outer_folds(rows, plan, outer_seed), f"{run}/outer_folds")
+        train, test, warns = nested.nested_splits(with_folds, max_inner, inner_seed)
+        written(spark, train, f"{run}/splits/train")
+        written(spark, test, f"{run}/splits/test")
+        written(spark, warns, f"{run}/warnings_by_fold")
+        store.mark_prepared()
+    cands = model_candidates(grid)
+    usable = {r[0] for r in grid.where("implemented").select("model_key").distinct().collect()} & set(trainers)
+    models = [m for m in sorted(cands, key=lambda m: (m not in MODEL_ORDER, MODEL_ORDER.index(m) if m in MODEL_ORDER else 0, m)) if models is None or m in models]
     for m in models:
-        done = f"{run}/results/model_key={m}/_DONE"
-        if _exists(spark, done):
+        missing = [t for t in targets if t not in store.finished(m)]
+        if m not in usable or not missing:
             continue
-        mc = cands[m]
-        outer, scores = nested.nested_cv(spark, train, test, TRAINERS[m], feats, [x[1] for x in mc], by_row=m == "dummy")
-        ctab = spark.createDataFrame(
-            [(i, p) for i, _, p in mc], "cand_ord int, params array<struct<name:string,value:string>>"
-        )
-        base = f"{run}/results/model_key={m}"
-        outer.write.mode("overwrite").parquet(f"{base}/predictions")
-        scores.join(F.broadcast(ctab), CAND).write.mode("overwrite").parquet(f"{base}/tuning")
-        spark.createDataFrame([(m,)], "model_key string").write.mode("overwrite").text(f"{base}/_DONE")
-    _publish(spark, run, models, variant, grid)
-    return run
+        train, test = (spark.read.parquet(f"{run}/splits/{part}").where(F.col("target").isin(missing)) for part in ("train", "test"))
+        settings = spark.createDataFrame([(i, p) for i, _, p in cands[m]], "cand_ord int, params array<struct<name:string,value:string>>")
+        outer, scores = nested.nested_cv(spark, train, test, trainers[m], feats, [c for _, c, _ in cands[m]], by_row=m == "dummy")
+        scores = scores.join(F.broadcast(settings), CAND).withColumnRenamed(nested.OUTER, "fold")
+        won = scores.where("chosen").select("target", "fold", CAND, selection.params_text(F.col("params")).alias("params_text"), "inner_score")
+        store.commit(m, missing, {"predictions": outer, "tuning": scores, "selection": won})
+    _publish(spark, run, store, models, targets, variant, grid)
+    store.commit("(published)", ["all"], {})
 
 
-def _publish(spark: SparkSession, run: str, models: list[str], variant: str, grid: DataFrame) -> None:
+def _publish(spark: SparkSession, run: str, store: ResultStore, models: list[str], targets: list[str], variant: str, grid: DataFrame) -> None:
     """Lay the finished results out as a scoring run: fold_predictions, tuning_log, model_grid."""
-    parts = []
-    for m in models:
-        p = spark.read.parquet(f"{run}/results/model_key={m}/predictions").select(
-            "screening_id", F.lit(variant).alias("variant"), "target", F.lit(m).alias("model_key"),
-            F.col("fold").cast("int"), F.col("label").cast("int"), F.col("pred").cast("int"),
-            F.current_timestamp().alias("scored_at"),
-        )
-        parts.append(p)
-    fp = parts[0]
-    for p in parts[1:]:
-        fp = fp.unionByName(p)
-    fp.write.mode("overwrite").parquet(f"{run}/fold_predictions.parquet")
-    tl = []
-    for m in models:
-        s = spark.read.parquet(f"{run}/results/model_key={m}/tuning").select(
-            F.lit(variant).alias("variant"), "target", F.lit(m).alias("model_key"),
-            F.col(nested.OUTER).cast("int").alias("fold"), F.col(CAND).cast("int"), "params",
-            F.col("inner_score").cast("double"), F.lit(None).cast("double").alias("fit_seconds"),
-        )
-        tl.append(s)
-    log = tl[0]
-    for s in tl[1:]:
-        log = log.unionByName(s)
-    log.write.mode("overwrite").parquet(f"{run}/tuning_log.parquet")
-    grid.write.mode("overwrite").parquet(f"{run}/model_grid.parquet")
-    w = spark.read.parquet(f"{run}/warnings_by_fold")
-    mk = spark.createDataFrame([(m,) for m in models], "model_key string")
-    w.withColumn("_one", F.lit(1)).join(mk.withColumn("_one", F.lit(1)), "_one").drop("_one").write.mode(
-        "overwrite"
-    ).parquet(f"{run}/warnings")
+    predictions, tuning, won = (store.read(n, models, targets) for n in ("predictions", "tuning", "selection"))
+    whole = lambda c: F.col(c).cast("int").alias(c)
+    if predictions is not None:
+        own = ["target", "model_key", whole("fold")]
+        named = F.lit(variant).alias("variant")
+        predictions.select("screening_id", named, *own, whole("label"), whole("pred"), F.current_timestamp().alias("scored_at")).write.mode(
+            "overwrite").parquet(f"{run}/fold_predictions.parquet")
+        tuning.select(named, *own, whole(CAND), "params", F.col("inner_score").cast("double"), F.lit(None).cast("double").alias("fit_seconds")).write.mode(
+            "overwrite").parquet(f"{run}/tuning_log.parquet")
+        won.select(*own, whole(CAND), "params_text", "inner_score").write.mode("overwrite").parquet(f"{run}/selection")
+    grid.where(F.col("model_key").isin(models)).write.mode("overwrite").parquet(f"{run}/model_grid.parquet")
+    ran = spark.createDataFrame([(m,) for m in models], "model_key string")
+    spark.read.parquet(f"{run}/warnings_by_fold").join(F.broadcast(ran), how="cross").write.mode("overwrite").parquet(f"{run}/warnings")
 
 
 def study_summary(spark: SparkSession, run: str) -> DataFrame:
@@ -249,11 +244,16 @@ def write_study_reports(spark: SparkSession, run: str) -> None:
 
 
 def study_rows(spark: SparkSession, run: str) -> DataFrame:
-    s = study_summary(spark, run)
-    return s.select(
+    """One row per target and model asked for; those not implemented have no metrics."""
+    grid = Tables(spark, run).model_grid.select("model_key", F.col("implemented").alias("_usable")).distinct()
+    plan = spark.read.parquet(f"{run}/fold_plan").select("target", "n_min", "k_outer")
+    asked = plan.join(F.broadcast(grid), how="cross")
+    found = study_summary(spark, run).select("target", "model_key", *SUMMARY_COLUMNS[5:])
+    known = F.col("_usable") & F.col("model_key").isin(list(TRAINERS))
+    return asked.join(found, ["target", "model_key"], "left").select(
         "target",
         "model_key",
-        F.when(F.coalesce("implemented", F.lit(True)), F.lit("implemented")).otherwise(F.lit("not implemented")).alias("status"),
+        F.when(known, F.lit("implemented")).otherwise(F.lit("not implemented")).alias("status"),
         F.col("n_min").cast("bigint"),
         F.col("k_outer").cast("int"),
         *SUMMARY_COLUMNS[5:],
@@ -263,18 +263,18 @@ def study_rows(spark: SparkSession, run: str) -> DataFrame:
 def screening_experiment(spark: SparkSession, folder: str, out_dir: str | None = None, **params) -> DataFrame:
     """The whole study on the base variant: one row per (target, model_key)."""
     run = run_study(spark, folder, out_dir, **params)
-    write_study_reports(spark, run)
-    return study_rows(spark, run)
+    store = ResultStore(spark, run)
+    if not store.finished("(reports)"):
+        write_study_reports(spark, run)
+        written(spark, study_rows(spark, run), f"{run}/summary")
+        store.commit("(reports)", ["all"], {})
+    return spark.read.parquet(f"{run}/summary")
 
 
 def nested_cv_job(spark: SparkSession, folder: str, target: str = "stage", model_key: str = "knn", out_dir: str | None = None) -> DataFrame:
     """Nested cross-validation of one model on one target: its out-of-fold predictions."""
     run = run_study(spark, folder, out_dir, targets=[target], models=[model_key])
-    p = spark.read.parquet(f"{run}/results/model_key={model_key}/predictions")
-    return p.select(
-        "target", F.lit(model_key).alias("model_key"), "screening_id", F.col("fold").cast("int"),
-        F.col("label").cast("int"), F.col("pred").cast("int"),
-    )
+    return Tables(spark, run).fold_predictions.select("target", "model_key", "screening_id", "fold", "label", "pred")
 
 
 def grid_search(spark: SparkSession, folder: str, models: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
@@ -310,9 +310,8 @@ def grid_search(spark: SparkSession, folder: str, models: list[str] | None = Non
 def experiment_resume(spark: SparkSession, folder: str, out_dir: str | None = None, **params) -> DataFrame:
     """The study, resumed: results already stored for this input and these parameters are reused.
 
-    The stable result folder is keyed by a fingerprint of the input files and
-    parameters, so a rerun after a stop recomputes only the models without a
-    finished result (each is marked done only after all its tables are
-    written), and a rerun after a complete run recomputes nothing.
+    The result folder is named after the input files and the parameters. A rerun after a
+    stop computes only the (target, model) pairs without a committed result, and a rerun
+    after a complete run only reads what is stored.
     """
     return screening_experiment(spark, folder, out_dir, **params)
