@@ -184,8 +184,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     named = found.select("row", F.explode(F.array_distinct(F.flatten(F.transform("matches", entities)))).alias("entity"))
     table = surrogate_table(named, key)
     known = named.join(table, "entity").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("known"))
-    joined = found.join(known, "row")
-    new = F.transform("matches", lambda m: _replacement(m, F.col("known")))
+    # A text whose matches name nobody has no surrogates and stays as it is.
+    joined = found.join(known, "row", "left")
+    new = F.transform("matches", lambda m: F.when(F.col("known").isNull(), m).otherwise(_replacement(m, F.col("known"))))
     text = F.array_join(F.flatten(F.zip_with("between", new, lambda b, m: F.array(b, F.coalesce(m, F.lit(""))))), "")
-    changed = joined.select("rest.*", text.alias("text"), F.size("matches").cast("long").alias("n_replaced"))
+    changed = joined.select("rest.*", text.alias("text"), F.when(F.col("known").isNull(), 0).otherwise(F.size("matches")).cast("long").alias("n_replaced"))
     return docs.where(~holds).select(*columns, "text", F.lit(0).cast("long").alias("n_replaced")).unionByName(changed)

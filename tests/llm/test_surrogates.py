@@ -71,6 +71,13 @@ def test_collisions_are_drawn_again(spark, monkeypatch):
     assert len({r.surrogate for r in rows}) == 300
 
 
+def test_texts_whose_matches_name_nobody_stay(spark):
+    rows = [(1, "Smith Mr Smith Mr"), (2, "Mr Smith left.")]
+    out = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
+    text = {r.doc_id: r.text for r in out}
+    assert set(text) == {1, 2} and text[1] == rows[0][1] and "Smith" not in text[2]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert surrogates.replace_personal_data(docs, "k").count() == 0
