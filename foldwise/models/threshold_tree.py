@@ -107,23 +107,26 @@ def best_splits(node, feature, code, label, n, weight: tuple[np.ndarray, np.ndar
     good = good[np.lexsort((code[good], feature[good], -gain[good], node[good]))]
     good = good[changed(node[good])] if len(good) else good
     heads = np.flatnonzero(changed(node))
-    out = pd.DataFrame({"node": node[heads], "pred": mass[2][heads].argmax(axis=1), "feature": -1, "code": -1})
+    out = pd.DataFrame({"node": node[heads], "pred": np.round(mass[2][heads], 12).argmax(axis=1), "feature": -1, "code": -1})
     at = np.searchsorted(out["node"], node[good])
     out.loc[at, "feature"], out.loc[at, "code"] = feature[good], code[good]
     return out
 
 
-def grow(codes: np.ndarray, label: np.ndarray, weight: tuple[np.ndarray, np.ndarray], min_leaf: int) -> dict[str, np.ndarray]:
+def grow(codes: np.ndarray, label: np.ndarray, weight: tuple[np.ndarray, np.ndarray], min_leaf: int, times: np.ndarray | None = None) -> dict[str, np.ndarray]:
     """A whole tree on the rows of one task: feature, code, left child and prediction of every node.
 
-    The right child follows the left one; leaves have no feature (-1).
+    A row stands for ``times`` equal ones, if given. The right child follows the left one;
+    leaves have no feature (-1).
     """
     n, width = codes.shape
+    times = np.ones(n, dtype=np.int64) if times is None else times
     at, rows, done = np.zeros(n, dtype=np.int64), np.arange(n), 0
     levels, size = [], 1
     while len(rows):
         key = ((at[rows, None] - done) * width + np.arange(width)) * BINS + codes[rows]
-        cell, count = np.unique(key * len(weight[0]) + label[rows, None], return_counts=True)
+        cell, own = np.unique(key * len(weight[0]) + label[rows, None], return_inverse=True)
+        count = np.bincount(own.ravel(), np.repeat(times[rows], width)).astype(np.int64)
         place, cls = np.divmod(cell, len(weight[0]))
         place, code = np.divmod(place, BINS)
         node, feature = np.divmod(place, width)
