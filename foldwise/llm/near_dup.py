@@ -137,17 +137,19 @@ def differences(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> Da
 def sharing_differences(known: DataFrame) -> DataFrame:
     """Pairs ``x``, ``y`` of a class and its lead, or of classes with one lead, that could be linked.
 
-    The rarest differences of y are looked up; those no other class has find nothing.
+    The rarest differences of y are looked up. Those that no class of another ``root`` has
+    find nothing, so classes that are connected already are never paired.
     """
-    each = known.select("lead", "class", F.explode("differ").alias("shingle"))
-    common = written(each.groupBy("lead", "shingle").agg(F.count("*").alias("n")).where("n > 1"), "near_dup")
+    each = known.select("lead", "class", "root", F.explode("differ").alias("shingle"))
+    common = each.groupBy("lead", "shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    common = written(common.where("low != high").select("lead", "shingle", "n"), "near_dup")
     shared = each.join(common, ["lead", "shingle"]).groupBy("lead", "class").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
     shared = written(known.withColumn("alone", F.size("differ")).drop("differ").join(shared, ["lead", "class"]), "near_dup")
     looked_up = F.greatest(F.col("needed") - F.col("alone") + F.size("shared"), F.lit(0)).cast("int")
-    y = shared.select("lead", F.col("class").alias("y"), F.explode(F.slice("shared", F.lit(1), looked_up)["shingle"]).alias("shingle"))
-    x = shared.where("apart").select("lead", F.col("class").alias("x"), F.explode(F.col("shared")["shingle"]).alias("shingle"))
+    y = shared.select("lead", F.col("class").alias("y"), F.col("root").alias("root_y"), F.explode(F.slice("shared", F.lit(1), looked_up)["shingle"]).alias("shingle"))
+    x = shared.where("apart").select("lead", F.col("class").alias("x"), F.col("root").alias("root_x"), F.explode(F.col("shared")["shingle"]).alias("shingle"))
     linked = known.where("not apart").select(F.col("class").alias("x"), F.col("lead").alias("y"))
-    return x.join(y, ["lead", "shingle"]).where("x != y").select("x", "y").distinct().union(linked)
+    return x.join(y, ["lead", "shingle"]).where("root_x != root_y").select("x", "y").distinct().union(linked)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -177,8 +179,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     sets = written(full_sets(docs, wanted, shingle), "near_dup")
     sizes = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
     spark = docs.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    tested, roots = links, spark.createDataFrame([], "node long, root long")
+    tested, roots = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, root long")
 
     # First every class with the best of its buckets' leads, then with all of them,
     # then the classes still in different components that share differences from a lead.
@@ -197,13 +198,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
                 # A lead's own best lead is nearer to the text that a group was copied from.
                 led = placed.select("class", F.col("lead.class").alias("a")).distinct().join(best, "a")
                 known = differences(led.select("class", F.col("b").alias("lead")).where("class != lead").distinct(), sets, percent)
+                known = known.join(own.select(F.col("x").alias("class"), F.col("root_x").alias("root")), "class")
                 pairs = written(sharing_differences(written(known, "near_dup")), "near_dup")
             apart = pairs.join(own, "x").join(other, "y").where((F.col("root_x") != F.col("root_y")) & sizes(F.col("n_x"), F.col("n_y")))
             pairs = apart.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
         pairs = written(pairs, "near_dup")
         tested = tested.union(pairs)
-        links = links.union(written(confirmed(pairs, sets, percent), "near_dup"))
-        roots = components(links)
+        # Classes found connected so far hang under their roots; only new links are added.
+        roots = components(written(confirmed(pairs, sets, percent), "near_dup").union(roots))
     placed = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select("class", "low_id", F.coalesce("root", "class").alias("root"))
     lowest = written(placed.groupBy("root").agg(F.min("low_id").alias("component_id")), "near_dup")
     named = written(placed.join(lowest, "root").select("class", "component_id"), "near_dup")
