@@ -36,11 +36,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and repeated rows once."""
-    key = F.xxhash64("doc_id", F.lit(1), "code").alias("__key")
-    kept = written(near_dup.near_duplicates(docs).where("kept").select(key, F.col("code").alias("__code")).distinct(), "pipeline")
-    keyed = docs.withColumn("code_", text_code()).withColumns({"__key": F.xxhash64("doc_id", F.lit(1), "code_"), "__code": F.col("code_")})
-    return keyed.join(kept, ["__key", "__code"], "left_semi").dropDuplicates(["__key", "__code"]).select(docs.columns)
+    """Keep one document of each group of near duplicates, and repeated rows once.
+
+    Documents without words and those without an id count as in
+    :func:`foldwise.llm.near_dup.near_duplicates`.
+    """
+    found = near_dup.near_duplicates(docs).where("kept").select(F.xxhash64("doc_id", F.lit(1), "code").alias("__key"), F.col("code").alias("__code"))
+    kept = written(found.groupBy("__key", "__code").agg(F.count("*").alias("__rows")), "pipeline")
+    keyed = docs.withColumn("__code", text_code()).withColumn("__key", F.xxhash64("doc_id", F.lit(1), "__code"))
+    # The kept keys are hashed, so that whole texts need no sorting.
+    rows = keyed.join(kept.drop("__rows").hint("shuffle_hash"), ["__key", "__code"], "left_semi")
+    if not kept.where("__rows > 1").isEmpty():
+        rows = rows.dropDuplicates(["__key", "__code"])
+    return rows.select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
