@@ -38,7 +38,8 @@ def first_centroids(vectors: DataFrame, k: int, seed: int) -> list[list[int]]:
 
 def nearest(centroids: list[list[int]]) -> Column:
     """Struct (distance, cluster) of the nearest centroid; ties go to the smaller number."""
-    table = F.array(*[F.struct(F.lit(i).alias("cluster"), F.array(*[F.lit(v).cast("long") for v in c]).alias("at")) for i, c in enumerate(centroids)])
+    # One text makes all literals at once; a call for each would take longer than a round.
+    table = F.expr("array(" + ", ".join(f"named_struct('cluster', {i}, 'at', array({', '.join(f'{v}L' for v in c)}))" for i, c in enumerate(centroids)) + ")")
 
     def measured(c: Column) -> Column:
         squares = F.zip_with("vector", c["at"], lambda a, b: (a - b) * (a - b))
