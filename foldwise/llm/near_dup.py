@@ -26,6 +26,8 @@ PERCENT = 80
 BANDS = 40
 PERMUTATIONS = 3
 FACTORS = mix(np.arange(1, BANDS * PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
+# 64-bit words of the bitmap that bounds how much two sets differ.
+PARITY_WORDS = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -60,6 +62,17 @@ def bands(shingles: np.ndarray) -> np.ndarray:
     return mix(total + np.arange(BANDS, dtype=np.uint64))
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of the set: each shingle flips one bit.
+
+    Shingles that two sets share cancel out, so the bitmaps of two sets differ in
+    at most as many bits as the sets differ in shingles.
+    """
+    places = (shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    odd = (np.bincount(places, minlength=64 * PARITY_WORDS) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64)
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, ``code``, ``n_shingles``, ``class`` (names the shingle set) and ``bands``."""
 
@@ -113,32 +126,35 @@ def differences(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> Da
     lead and any class y linked with x. Then x and y share more than
     (|dy| + c * (|lead| - |y|)) / 2 of their differences dx and dy from the lead,
     where c = (100 - percent) / (100 + percent). So among any ``needed`` shingles
-    of dy, at least one is in dx.
+    of dy, at least one is in dx. ``n`` and ``parity`` describe the class's own set.
     """
     left, right = (sets.withColumnsRenamed({"class": c, "shingles": f"set_{c}"}) for c in ("class", "lead"))
     up, down = 100 + percent, 100 - percent
 
     def run(batches):
         for batch in batches:
-            differ, needed, apart = [], [], []
+            differ, needed, apart, size, bits = [], [], [], [], []
             for own, lead in zip(batch.column("set_class"), batch.column("set_lead")):
                 own, lead = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (own, lead))
                 one = np.setxor1d(own, lead, assume_unique=True)
                 differ.append(one.view(np.int64))
                 needed.append(len(one) - (up * len(one) + down * (len(lead) - len(own))) // (2 * up))
                 apart.append(up * len(one) > down * (len(own) + len(lead)))
-            columns = [batch.column("lead"), batch.column("class"), pa.array(apart, pa.bool_()), pa.array(needed, pa.int64()), pa.array(differ, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["lead", "class", "apart", "needed", "differ"])
+                size.append(len(own))
+                bits.append(parity(own))
+            columns = [batch.column("lead"), batch.column("class"), pa.array(apart, pa.bool_()), pa.array(needed, pa.int64()), pa.array(differ, pa.list_(pa.int64())), pa.array(size, pa.int64()), pa.array(bits, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["lead", "class", "apart", "needed", "differ", "n", "parity"])
 
     both = pairs.join(left, "class").join(right, "lead").select("lead", "class", "set_class", "set_lead")
-    return map_arrow(both, run, "lead long, class long, apart boolean, needed long, differ array<long>")
+    return map_arrow(both, run, "lead long, class long, apart boolean, needed long, differ array<long>, n long, parity array<long>")
 
 
-def sharing_differences(known: DataFrame) -> DataFrame:
+def sharing_differences(known: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Pairs ``x``, ``y`` of a class and its lead, or of classes with one lead, that could be linked.
 
     The rarest differences of y are looked up. Those that no class of another ``root`` has
-    find nothing, so classes that are connected already are never paired.
+    find nothing, so classes that are connected already are never paired. Nor are
+    classes whose bitmaps alone show that they differ in too many shingles.
     """
     each = known.select("lead", "class", "root", F.explode("differ").alias("shingle"))
     common = each.groupBy("lead", "shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
@@ -146,10 +162,13 @@ def sharing_differences(known: DataFrame) -> DataFrame:
     shared = each.join(common, ["lead", "shingle"]).groupBy("lead", "class").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
     shared = written(known.withColumn("alone", F.size("differ")).drop("differ").join(shared, ["lead", "class"]), "near_dup")
     looked_up = F.greatest(F.col("needed") - F.col("alone") + F.size("shared"), F.lit(0)).cast("int")
-    y = shared.select("lead", F.col("class").alias("y"), F.col("root").alias("root_y"), F.explode(F.slice("shared", F.lit(1), looked_up)["shingle"]).alias("shingle"))
-    x = shared.where("apart").select("lead", F.col("class").alias("x"), F.col("root").alias("root_x"), F.explode(F.col("shared")["shingle"]).alias("shingle"))
+    of = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("root", "n", "parity")]
+    y = shared.select("lead", F.col("class").alias("y"), *of("y"), F.explode(F.slice("shared", F.lit(1), looked_up)["shingle"]).alias("shingle"))
+    x = shared.where("apart").select("lead", F.col("class").alias("x"), *of("x"), F.explode(F.col("shared")["shingle"]).alias("shingle"))
     linked = known.where("not apart").select(F.col("class").alias("x"), F.col("lead").alias("y"))
-    return x.join(y, ["lead", "shingle"]).where("root_x != root_y").select("x", "y").distinct().union(linked)
+    differing = sum(F.bit_count(F.col("parity_x")[i].bitwiseXOR(F.col("parity_y")[i])) for i in range(PARITY_WORDS))
+    near = (100 + percent) * differing <= (100 - percent) * (F.col("n_x") + F.col("n_y"))
+    return x.join(y, ["lead", "shingle"]).where((F.col("root_x") != F.col("root_y")) & near).select("x", "y").distinct().union(linked)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -199,7 +218,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
                 led = placed.select("class", F.col("lead.class").alias("a")).distinct().join(best, "a")
                 known = differences(led.select("class", F.col("b").alias("lead")).where("class != lead").distinct(), sets, percent)
                 known = known.join(own.select(F.col("x").alias("class"), F.col("root_x").alias("root")), "class")
-                pairs = written(sharing_differences(written(known, "near_dup")), "near_dup")
+                pairs = written(sharing_differences(written(known, "near_dup"), percent), "near_dup")
             apart = pairs.join(own, "x").join(other, "y").where((F.col("root_x") != F.col("root_y")) & sizes(F.col("n_x"), F.col("n_y")))
             pairs = apart.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
         pairs = written(pairs, "near_dup")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from foldwise.llm import graph, near_dup
@@ -69,6 +70,15 @@ def test_many_copies_of_one_text(spark):
     assert 10 < sum(r.kept for r in got) < 200
 
 
+def test_bitmaps_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 40, 700, 9000):
+        pool = rng.integers(0, 2**64, size + size // 4 + 1, dtype=np.uint64)
+        a, b = pool[:size], pool[size // 4 :]
+        bits = int(np.bitwise_count(near_dup.parity(a) ^ near_dup.parity(b)).sum())
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_empty_table(spark):
     assert near_dup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
