@@ -2,9 +2,10 @@
 
 Every query meets every vector, in cells of a grid: queries are dealt over the
 columns and vectors over the rows, so a cell is bounded whatever the input size.
-Each pass scores all cells anew and counts the scores of every query in a global
-histogram, which narrows the interval around its k-th best score until that score
-is known. The last pass keeps what reaches it and breaks ties by the smaller id.
+Each pass scores all cells anew and counts all scores of a query that can still be
+among its k best in a global histogram. That narrows the interval around the k-th best
+score until the score is known. The last pass keeps what reaches it and breaks ties by
+the smaller id.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ from foldwise.llm.common import written
 from foldwise.session import ship_package
 
 SCALE = 64
-BINS = 1024
+# Bins of a query's histogram; one more counts the scores above them.
+BINS = 256
+# Queries whose scores a task holds at once.
+BLOCK = 64
 # Vectors of one grid cell: on the query side and on the searched side.
 CELL_QUERIES = 2048
 CELL_VECTORS = 16_384
@@ -67,7 +71,7 @@ def _cell(k: int, last: bool):
     def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         out = []
         if queries.num_rows and vectors.num_rows:
-            ids = {n: queries.column(n).to_numpy() for n in ("vec_id", "code", "low", "width")}
+            ids, codes, lows, widths = (queries.column(n).to_numpy() for n in ("vec_id", "code", "low", "width"))
             found, theirs = vectors.column("vec_id").to_numpy(), _matrices(vectors)
             for size, (rows, matrix) in _matrices(queries).items():
                 if size not in theirs:
@@ -75,23 +79,21 @@ def _cell(k: int, last: bool):
                 columns, others = theirs[size]
                 order = np.argsort(found[columns], kind="stable")
                 names, others = found[columns][order], others[order]
-                for i in range(0, len(rows), 256):
-                    part = rows[i : i + 256]
-                    for row, scores in zip(part.tolist(), _scores(matrix[i : i + 256], others)):
-                        # Only the k best of a cell can be among the k best of all.
-                        own = names != ids["vec_id"][row]
-                        floor = ids["low"][row]
-                        if own.sum() > k:
-                            cut = np.partition(scores[own], -k)[-k]
-                            floor = max(floor, int(cut))
-                        at = np.flatnonzero((scores >= floor) & own)
-                        best = at[np.argsort(-scores[at], kind="stable")[:k]]
-                        value = scores[best].astype(np.int64)
-                        if last:
-                            out.append((np.full(len(best), ids["vec_id"][row]), np.full(len(best), ids["code"][row]), names[best], value))
-                        else:
-                            bins, n = np.unique((value - ids["low"][row]) // ids["width"][row], return_counts=True)
-                            out.append((np.full(len(bins), ids["vec_id"][row]), np.full(len(bins), ids["code"][row]), bins, n))
+                for i in range(0, len(rows), BLOCK):
+                    part = rows[i : i + BLOCK]
+                    scores, low = _scores(matrix[i : i + BLOCK], others).astype(np.int64), lows[part][:, None]
+                    counted = (scores >= low) & (names != ids[part][:, None])
+                    if last:
+                        # Of equal k-th scores only the smallest ids can stay.
+                        tied = counted & (scores == low)
+                        row, at = np.nonzero(counted & (~tied | (np.cumsum(tied, axis=1) <= k)))
+                        out.append((ids[part][row], codes[part][row], names[at], scores[row, at]))
+                    else:
+                        row, at = np.nonzero(counted)
+                        bins = np.minimum((scores[row, at] - lows[part][row]) // widths[part][row], BINS)
+                        sums = np.bincount(row * (BINS + 1) + bins, minlength=len(part) * (BINS + 1)).reshape(len(part), -1)
+                        row, at = np.nonzero(sums)
+                        out.append((ids[part][row], codes[part][row], at, sums[row, at]))
         parts = [np.concatenate(c).astype(np.int64) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
         return pa.table(dict(zip(("query_id", "code", "item", "value"), parts)))
 
@@ -125,7 +127,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
         return dealt.groupBy("line", "column").cogroup(vectors).applyInArrow(_cell(k, last), "query_id long, code long, item long, value long")
 
     width = -(-2 * bound // BINS)
-    state = queries.withColumns({"low": F.lit(-bound).cast("long"), "width": F.lit(width).cast("long"), "need": F.lit(k).cast("long")})
+    state = queries.withColumns({"low": F.lit(-bound).cast("long"), "width": F.lit(width).cast("long")})
     for _ in range(passes):
         counts = compare(state, False).groupBy("query_id", "code", "item").agg(F.sum("value").alias("n"))
         down = Window.partitionBy("query_id", "code").orderBy(F.desc("item"))
@@ -135,7 +137,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
         bins = bins.withColumnsRenamed({"query_id": "vec_id"})
         low = F.col("low") + F.coalesce("bin", F.lit(0)) * F.col("width")
         finer = F.greatest(F.lit(1), F.ceil(F.col("width") / BINS)).cast("long")
-        state = state.join(bins, ["vec_id", "code"], "left").select("vec_id", "vector", "code", low.alias("low"), finer.alias("width"), "need")
+        state = state.join(bins, ["vec_id", "code"], "left").select("vec_id", "vector", "code", low.alias("low"), finer.alias("width"))
         state = written(state, "top_k")
     best = Window.partitionBy("query_id", "code").orderBy(F.desc("value"), "item")
     ranked = compare(state, True).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -30,3 +30,12 @@ def test_equals_a_full_sort(spark, monkeypatch):
     got = top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
     assert sorted(map(tuple, got.collect())) == brute_force(rows, 20)
     assert top_k.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_histograms_alone_find_the_kth_score(spark):
+    # 41 vectors score higher than the 110 that tie for the last 29 places.
+    rows = [(i, [float(i // 10 if i > 100 else 95), 0.0]) for i in range(1, 1001)] + [(0, [1.0, 0.0])]
+    vectors = top_k.quantized(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = top_k.top_k(vectors.where("vec_id = 0"), vectors, 70).orderBy("rank").collect()
+    expected = sorted(((-64 * 64 * int(v[0]), i) for i, v in rows if i))[:70]
+    assert [(-r.score, r.vec_id) for r in got] == expected
