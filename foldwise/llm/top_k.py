@@ -92,7 +92,9 @@ def _cell(k: int, last: bool):
                         row, at = np.nonzero(counted)
                         bins = np.minimum((scores[row, at] - lows[part][row]) // widths[part][row], BINS)
                         sums = np.bincount(row * (BINS + 1) + bins, minlength=len(part) * (BINS + 1)).reshape(len(part), -1)
-                        row, at = np.nonzero(sums)
+                        # Bins below k scores of this cell alone can't hold the k-th best of all.
+                        above = np.cumsum(sums[:, ::-1], axis=1)[:, ::-1] - sums
+                        row, at = np.nonzero((sums > 0) & (above < k))
                         out.append((ids[part][row], codes[part][row], at, sums[row, at]))
         parts = [np.concatenate(c).astype(np.int64) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
         return pa.table(dict(zip(("query_id", "code", "item", "value"), parts)))
