@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.session import job_dir
+from foldwise.session import checkpoint_root, job_dir
 from foldwise.sources.tables import Tables
+from foldwise.streaming import scoring
 from foldwise.streaming import screenings as st
 
 
@@ -48,3 +49,13 @@ def stream_stage_counts(
     """Stream the landing folder into counts per (site, month, stage); return the counts."""
     st.stream_stage_counts(spark, landing_dir, f"{out_dir}/counts", f"{out_dir}/checkpoint", max_files_per_trigger)
     return st.latest_counts(spark, f"{out_dir}/counts")
+
+
+def stream_stage_scoring(
+    spark: SparkSession, landing_dir: str, fold_models: DataFrame, stage_groupings: DataFrame, out_dir: str, max_files_per_trigger: int | None = 1
+) -> DataFrame:
+    """Stream the landing folder into a table of expected classes per screening; return the table."""
+    checkpoint_root(spark)
+    scored = scoring.scored_answers(fold_models, stage_groupings).checkpoint()
+    scoring.stream_scores(spark, landing_dir, scored, f"{out_dir}/scores", f"{out_dir}/checkpoint", max_files_per_trigger)
+    return scoring.read_scores(spark, f"{out_dir}/scores")

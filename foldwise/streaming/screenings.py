@@ -5,17 +5,13 @@ its version is higher; equal or lower versions and exact repeats change
 nothing, so a replayed batch is a no-op.
 
 - ``merge_batch`` / ``upsert_batches``: batch merge into a stored table.
-- ``stream_latest``: Structured Streaming ingest. State per screening_id
-  (highest version and versions seen) lives in Spark's checkpointed state
-  store; each micro-batch upserts the changed screenings into the store.
+- ``stream_latest``: Structured Streaming ingest. Each micro-batch adds the
+  changed screenings to a table that is merged when read (``sinks.latest``).
 - ``stream_stage_counts``: streaming count per (site, month, stage) that
   follows corrections: per-screening state remembers the group the screening
   is counted in, and a new version emits -1 for the old group and +1 for the
   new one. Counts are kept per micro-batch id, so a replayed batch rebuilds
   the same counts from the previous batch's table.
-
-The store is bucketed by a hash of screening_id; a batch rewrites only the
-buckets it touches.
 """
 
 from __future__ import annotations
@@ -29,27 +25,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from foldwise.session import ship_package
+from foldwise.sinks.latest import changes, finished, read_latest, write_changes
 from foldwise.sources.tables import SCREENINGS_SCHEMA
 
 COLS = [f.name for f in SCREENINGS_SCHEMA.fields]
-N_BUCKETS = 64
-
-
-def bucket(col: str = "screening_id", n: int = N_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
-
-
-def _latest_in(batch: DataFrame) -> DataFrame:
-    """Per screening_id of a batch: its highest-version row and the versions it holds."""
-    return batch.groupBy("screening_id").agg(
-        F.max_by(F.struct(*COLS), F.col("version")).alias("row"),
-        F.collect_set("version").alias("versions"),
-    )
 
 
 def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch of screening rows into the stored table (all columns plus ``versions``)."""
-    b = _latest_in(batch)
+    b = changes(batch, COLS)
     if stored is None:
         return b.select("row.*", F.array_sort("versions").alias("versions"))
     s = stored.select(F.struct(*COLS).alias("srow"), F.col("versions").alias("sv"), F.col("screening_id").alias("_sid"))
@@ -95,68 +79,6 @@ def upsert_batches(spark: SparkSession, screenings: DataFrame, store: str, cuts:
 
 # ---- streaming ingest -------------------------------------------------------
 
-INGEST_OUT = T.StructType(
-    [T.StructField(f.name, f.dataType, True) for f in SCREENINGS_SCHEMA.fields]
-    + [T.StructField("n_versions", T.IntegerType()), T.StructField("replace", T.BooleanType())]
-)
-INGEST_STATE = T.StructType(
-    [T.StructField("version", T.IntegerType()), T.StructField("versions", T.StringType())]
-)
-
-
-def _ingest_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists:
-        v_old, seen_txt = state.get
-        seen = {int(v) for v in seen_txt.split(",") if v}
-    else:
-        v_old, seen = -1, set()
-    best = pdf.loc[pdf["version"].idxmax()]
-    seen |= {int(v) for v in pdf["version"]}
-    replace = int(best["version"]) > v_old
-    state.update((max(v_old, int(best["version"])), ",".join(str(v) for v in sorted(seen))))
-    row = {c: [best[c] if replace else None] for c in COLS}
-    row["screening_id"] = [int(key[0])]
-    row["n_versions"] = [len(seen)]
-    row["replace"] = [replace]
-    yield pd.DataFrame(row)
-
-
-def _upsert_store(spark: SparkSession, store: str, changes: DataFrame) -> None:
-    """Apply state changes to the bucketed store, rewriting only the touched buckets."""
-    changes = changes.withColumn("bucket", bucket())
-    touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(store)
-    exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-    new_rows = changes.where("replace").select(*COLS, "n_versions", "bucket")
-    if exists:
-        old = spark.read.parquet(store).where(F.col("bucket").isin(touched))
-        o = old.alias("o")
-        c = changes.select("screening_id", F.col("n_versions").alias("_nv"), "replace", F.col("version").alias("_v")).alias("c")
-        kept = o.join(c, "screening_id", "left").where(
-            F.col("_nv").isNull() | ~F.col("replace") | (F.col("_v") <= F.col("o.version"))
-        ).select(
-            *[F.col(f"o.{x}") for x in COLS],
-            F.greatest(F.col("o.n_versions"), F.coalesce("_nv", F.col("o.n_versions"))).alias("n_versions"),
-            F.col("o.bucket"),
-        )
-        replaced = new_rows.join(old.select("screening_id", F.col("version").alias("_ov")), "screening_id", "left").where(
-            F.col("_ov").isNull() | (F.col("version") > F.col("_ov"))
-        ).drop("_ov")
-        merged = kept.unionByName(replaced)
-    else:
-        merged = new_rows
-    merged = merged.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(store)
-    )
-
 
 def stream_latest(
     spark: SparkSession,
@@ -168,21 +90,16 @@ def stream_latest(
     """Run the ingest stream over every file now in ``source_dir``, then stop.
 
     Restarting with the same ``checkpoint`` resumes after the last committed
-    micro-batch; a micro-batch that was applied but not committed is applied
-    again, which the upsert makes harmless.
+    micro-batch; a micro-batch that was written but not committed is written
+    again to its own folder.
     """
-    ship_package(spark)
     reader = spark.readStream.schema(SCREENINGS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     src = reader.parquet(source_dir)
-    changes = src.groupBy("screening_id").applyInPandasWithState(
-        _ingest_state, INGEST_OUT, INGEST_STATE, "update", GroupStateTimeout.NoTimeout
-    )
     q = (
-        changes.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _batch_id: _upsert_store(spark, store, df))
+        src.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: write_changes(spark, store, batch_id, changes(df, COLS)))
         .trigger(availableNow=True)
         .start()
     )
@@ -190,7 +107,8 @@ def stream_latest(
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select("screening_id", "version", "received_at", "n_versions")
+    rows = read_latest(spark, store)
+    return rows.select("screening_id", "row.version", "row.received_at", F.size("versions").alias("n_versions"))
 
 
 # ---- streaming stage counts -------------------------------------------------
@@ -240,20 +158,8 @@ def _count_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
 
 def _apply_deltas(spark: SparkSession, counts_dir: str, deltas: DataFrame, batch_id: int) -> None:
     """counts of batch b = counts of the last committed batch before b + this batch's deltas."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(counts_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prev = None
-    if fs.exists(root):
-        done = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("batch_") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                b = int(name[len("batch_") :])
-                if b < batch_id:
-                    done.append(b)
-        if done:
-            prev = spark.read.parquet(f"{counts_dir}/batch_{max(done):08d}")
+    done = [b for b in finished(spark, counts_dir, "batch") if b < batch_id]
+    prev = spark.read.parquet(f"{counts_dir}/batch_{done[-1]:08d}") if done else None
     keys = ["site_code", "month", "stage"]
     d = deltas.groupBy(*keys).agg(F.sum("delta").alias("n_screenings"))
     both = d if prev is None else prev.unionByName(d)
@@ -262,15 +168,7 @@ def _apply_deltas(spark: SparkSession, counts_dir: str, deltas: DataFrame, batch
 
 
 def latest_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(counts_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [
-        int(st.getPath().getName()[len("batch_") :])
-        for st in fs.listStatus(root)
-        if st.getPath().getName().startswith("batch_")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
+    done = finished(spark, counts_dir, "batch")
     return spark.read.parquet(f"{counts_dir}/batch_{max(done):08d}").select(
         "site_code", "month", F.col("stage").cast("int"), F.col("n_screenings").cast("bigint")
     )

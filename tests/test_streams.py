@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.plans import streams, streams_sql
+from foldwise.sinks import latest
+from foldwise.streaming import scoring
 from foldwise.streaming import screenings as st
 from tests.conftest import assert_same_rows
 
@@ -67,3 +69,58 @@ def test_stage_counts_follow_corrections_and_restart(spark, small_dir, tmp_path)
         shutil.copy(os.path.join(landing, f), part)
     st.stream_stage_counts(spark, part, f"{out}/counts", f"{out}/ck", 1)
     assert_same_rows(st.latest_counts(spark, f"{out}/counts"), small_dir, streams_sql.STAGE_COUNTS_SQL)
+
+
+def _copy(files, target):
+    import os
+    import shutil
+
+    os.makedirs(target, exist_ok=True)
+    for f in files:
+        shutil.copy(f, target)
+
+
+def test_scores_match_sql_after_a_stop(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(latest, "MERGE_EVERY", 2)
+    _landing(spark, small_dir, str(tmp_path / "all"))
+    files = sorted((tmp_path / "all").glob("*.parquet"))
+    models, groups = (spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("fold_models", "stage_groupings"))
+    part, out = str(tmp_path / "part"), str(tmp_path / "run")
+    _copy(files[:3], part)
+    streams.stream_stage_scoring(spark, part, models, groups, out)
+    _copy(files[3:], part)
+    got = streams.stream_stage_scoring(spark, part, models, groups, out)
+    assert_same_rows(got, small_dir, streams_sql.STAGE_SCORES_SQL)
+
+
+def test_a_correction_takes_back_scores(spark, small_dir, tmp_path):
+    models, groups = (spark.read.parquet(f"{small_dir}/{n}.parquet") for n in ("fold_models", "stage_groupings"))
+    first = spark.read.parquet(f"{small_dir}/screenings.parquet").limit(1)
+    for c in scoring.ITEMS:
+        first = first.withColumn(c, F.lit(1.0))
+    land, out = str(tmp_path / "land"), str(tmp_path / "run")
+    counts = []
+    for version, item in [(1, 1.0), (2, 9.0), (1, 1.0), (3, 0.0)]:
+        first.withColumn("version", F.lit(version)).withColumn("t_day", F.lit(item)).write.mode("append").parquet(land)
+        rows = streams.stream_stage_scoring(spark, land, models, groups, out).collect()
+        counts.append((len(rows), {r["version"] for r in rows}))
+    assert counts == [(6, {1}), (0, set()), (0, set()), (6, {3})]
+
+
+def test_a_batch_that_fails_after_writing_is_repeated(spark, small_dir, tmp_path, monkeypatch):
+    _landing(spark, small_dir, str(tmp_path / "land"))
+    store, ck, real = str(tmp_path / "store"), str(tmp_path / "ck"), st.write_changes
+
+    def stop(spark, root, number, rows):
+        real(spark, root, number, rows)
+        if number == 2:
+            raise RuntimeError("stopped between writing and committing")
+
+    monkeypatch.setattr(st, "write_changes", stop)
+    with pytest.raises(Exception, match="stopped between"):
+        st.stream_latest(spark, str(tmp_path / "land"), store, ck, 1)
+    monkeypatch.setattr(st, "write_changes", real)
+    monkeypatch.setattr(latest, "MERGE_EVERY", 3)
+    st.stream_latest(spark, str(tmp_path / "land"), store, ck, 1)
+    assert latest.finished(spark, store, "merged")
+    assert_same_rows(st.read_store(spark, store), small_dir, streams_sql.LATEST_VERSION_SQL)
