@@ -57,7 +57,15 @@ def feature_vector(df: DataFrame, features: list[str], stats: DataFrame | None)
 
 
 def class_weights(train: DataFrame) -> DataFrame:
-    """Per (split, label): the balanced weight n / (K * n_class) and n_class."""
+    """Per (split, label): the balanced weight n / (K * n_class) and n_class.
+
+    Where the rows have a column ``class_weighted``, splits in which it is false weigh all rows 1.
+    """
+    if "class_weighted" in train.columns:
+        weighted = train.groupBy(SID).agg(F.bool_and("class_weighted").alias("_on"))
+        plain = class_weights(train.drop("class_weighted")).join(F.broadcast(weighted), SID)
+        own = {c: F.when(F.col("_on"), F.col(c)).otherwise(1.0) for c in ("cw", "cw_num", "cw_den")}
+        return plain.withColumns(own).drop("_on")
     counts = train.groupBy(SID, "label").agg(F.count(F.lit(1)).alias("n_class"))
     totals = counts.groupBy(SID).agg(F.sum("n_class").alias("_n"), F.count(F.lit(1)).alias("_k"))
     return counts.join(totals, SID).select(
