@@ -90,24 +90,23 @@ def standard_scale(
 
     A scale of 0 is replaced by 1. ``split_rows`` holds one row per (keys, id)
     with its outer ``fold``; the training split of fold f is every other fold.
+    Rows are summed up once per fold; a training split combines the sums of its folds.
     """
-    train = outer_training_rows(split_rows, keys, fold)
-    long = train.select(
-        *keys,
-        "train_fold",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("x")) for c in items])).alias("v"),
-    ).select(*keys, "train_fold", "v.item", "v.x")
-    stats = long.groupBy(*keys, "train_fold", "item").agg(
-        F.count("x").alias("n_train"), F.avg("x").alias("center"), F.stddev_pop("x").alias("_sd")
-    )
-    return stats.select(
-        *keys,
-        F.col("train_fold").alias(fold),
-        "item",
-        "n_train",
-        "center",
-        F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd")).alias("scale"),
-    )
+    x = [F.struct(
+        F.lit(c).alias("item"), F.count(c).alias("n"), F.avg(c).alias("mean"), (F.var_pop(c) * F.count(c)).alias("spread"),
+        F.min(c).alias("low"), F.max(c).alias("high"),
+    ) for c in items]
+    sums = split_rows.groupBy(*keys, fold).agg(F.array(*x).alias("v"))
+    # One small row per key holds the sums of all folds; each fold leaves out its own.
+    folds = sums.groupBy(*keys).agg(F.collect_list(F.struct(F.col(fold).alias("fold"), "v")).alias("all"))
+    pairs = folds.select(*keys, "all", F.explode("all.fold").alias("_held")).select(*keys, "_held", F.explode("all").alias("own"))
+    parts = pairs.where("own.fold != _held").select(*keys, "_held", F.explode("own.v").alias("v")).where("v.n > 0")
+    whole = parts.groupBy(*keys, "_held", "v.item").agg(
+        F.sum("v.n").alias("n_train"), (F.sum(F.col("v.n") * F.col("v.mean")) / F.sum("v.n")).alias("center"),
+        F.collect_list("v").alias("v"), (F.min("v.low") == F.max("v.high")).alias("constant"))
+    spread = F.aggregate("v", F.lit(0.0), lambda s, p: s + p["spread"] + p["n"] * F.pow(p["mean"] - F.col("center"), F.lit(2)))
+    scale = F.when(F.col("constant"), 1.0).otherwise(F.sqrt(spread / F.col("n_train")))
+    return whole.select(*keys, F.col("_held").alias(fold), "item", "n_train", "center", scale.alias("scale"))
 
 
 def class_weights(train_counts: DataFrame, keys: list[str], label: str = "label") -> DataFrame:

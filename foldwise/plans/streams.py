@@ -7,12 +7,11 @@ the screening log) and keep their state under ``out_dir``.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.session import checkpoint_root, job_dir
+from foldwise.session import checkpoint_root, run_dir
 from foldwise.sources.tables import Tables
 from foldwise.streaming import scoring
 from foldwise.streaming import screenings as st
@@ -29,7 +28,7 @@ def year_cuts(screenings: DataFrame) -> list[dt.datetime]:
 def screening_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Merge the log in yearly batches of arrival (and replay the last one) into a stored table."""
     t = Tables(spark, folder)
-    store = out_dir or job_dir(spark, "screening_upsert", os.path.abspath(folder))
+    store = out_dir or run_dir(spark, "screening_upsert")
     src = t.screenings
     stored = st.upsert_batches(spark, src, store, year_cuts(src), replay_last=True)
     return st.stored_summary(stored)

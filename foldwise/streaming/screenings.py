@@ -4,7 +4,7 @@ Three entry points share one rule: a record replaces the stored one only when
 its version is higher; equal or lower versions and exact repeats change
 nothing, so a replayed batch is a no-op.
 
-- ``merge_batch`` / ``upsert_batches``: batch merge into a stored table.
+- ``upsert_batches``: batch merge into a stored table.
 - ``stream_latest``: Structured Streaming ingest. Each micro-batch adds the
   changed screenings to a table that is merged when read (``sinks.latest``).
 - ``stream_stage_counts``: streaming count per (site, month, stage) that
@@ -31,21 +31,6 @@ from foldwise.sources.tables import SCREENINGS_SCHEMA
 COLS = [f.name for f in SCREENINGS_SCHEMA.fields]
 
 
-def merge_batch(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of screening rows into the stored table (all columns plus ``versions``)."""
-    b = changes(batch, COLS)
-    if stored is None:
-        return b.select("row.*", F.array_sort("versions").alias("versions"))
-    s = stored.select(F.struct(*COLS).alias("srow"), F.col("versions").alias("sv"), F.col("screening_id").alias("_sid"))
-    j = s.join(b, s["_sid"] == b["screening_id"], "full")
-    take_new = F.col("srow").isNull() | (F.col("row.version") > F.col("srow.version"))
-    chosen = F.when(take_new, F.col("row")).otherwise(F.col("srow"))
-    versions = F.array_sort(
-        F.array_union(F.coalesce("sv", F.array().cast("array<int>")), F.coalesce("versions", F.array().cast("array<int>")))
-    )
-    return j.select(chosen.alias("r"), versions.alias("versions")).select("r.*", "versions")
-
-
 def stored_summary(stored: DataFrame) -> DataFrame:
     return stored.select("screening_id", "version", "received_at", F.size("versions").cast("int").alias("n_versions"))
 
@@ -53,12 +38,11 @@ def stored_summary(stored: DataFrame) -> DataFrame:
 def upsert_batches(spark: SparkSession, screenings: DataFrame, store: str, cuts: list, replay_last: bool = True) -> DataFrame:
     """Merge ``screenings`` cut at ``cuts`` (received_at bounds) in arrival order.
 
-    Each merged state is written under ``store`` and read back, so lineage
-    stays short. With ``replay_last`` the last batch is merged a second time,
-    which must change nothing.
+    Each batch adds its changes to the table under ``store``, a folder not used before;
+    nothing stored is rewritten. With ``replay_last`` the last batch is merged a second
+    time, which must change nothing.
     """
     bounds = [None, *cuts, None]
-    stored = None
     batches = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         cond = F.lit(True)
@@ -70,11 +54,8 @@ def upsert_batches(spark: SparkSession, screenings: DataFrame, store: str, cuts:
     if replay_last:
         batches.append(batches[-1])
     for i, batch in enumerate(batches):
-        merged = merge_batch(stored, batch)
-        path = f"{store}/state_{i:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-    return stored
+        write_changes(spark, store, i, changes(batch, COLS))
+    return read_latest(spark, store).select("row.*", "versions")
 
 
 # ---- streaming ingest -------------------------------------------------------
