@@ -76,7 +76,15 @@ def _machines(spark: SparkSession, data: DataFrame, labels: dict, widths: dict,
     def run(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         sid, a, b = key
         X, cost = np.vstack(part["x"].to_numpy()), float(settings[sid].get("C", 1.0)) * part["w"].to_numpy()
-        beta, shift = kernel.solve(kernel.gaussian(X, X, widths[sid]), np.where(part["label"] == a, 1.0, -1.0), cost)
+        sign = np.where(part["label"] == a, 1.0, -1.0)
+        if len(X) > kernel.CUBE_ROWS and kernel.PatternCube.fits(X):
+            cube = kernel.PatternCube(X, widths[sid])
+            at = cube.places(X)
+            weights, shift = cube.solve(at, sign, cost)
+            at, first = np.unique(at, return_index=True)
+            X, beta = X[first], weights[at]
+        else:
+            beta, shift = kernel.solve(kernel.gaussian(X, X, widths[sid]), sign, cost)
         used = [(sid, "support", None, a, b, x.tolist(), v) for x, v in zip(X, beta.tolist()) if v]
         return pd.DataFrame([*used, (sid, "machine", None, a, b, [widths[sid]], shift)], columns=COLUMNS)
 
@@ -130,8 +138,12 @@ def _score(model: pd.DataFrame, X: np.ndarray) -> np.ndarray:
         scores = []
         for (a, b), own in part["machine"].groupby(["label", "versus"]):
             held = part["support"][(part["support"]["label"] == a) & (part["support"]["versus"] == b)]
-            near = kernel.gaussian(X, np.vstack(held["x"].to_numpy()), own["x"].iloc[0][0]) @ held["value"].to_numpy() if len(held) else 0.0
-            scores.append(([int(a), int(b)], np.zeros(len(X)) + near + own["value"].iloc[0]))
+            near = np.zeros(len(X))
+            if len(held):
+                support, weights = np.vstack(held["x"].to_numpy()), held["value"].to_numpy()
+                for i in range(0, len(X), 512):  # bounds the memory of a block of kernel rows
+                    near[i : i + 512] = kernel.gaussian(X[i : i + 512], support, own["x"].iloc[0][0]) @ weights
+            scores.append(([int(a), int(b)], near + own["value"].iloc[0]))
         return newton.vote(scores)
     heads = part["head"].sort_values(["label", "versus"])
     scores = X @ np.vstack(heads["x"].to_numpy()).T + heads["value"].to_numpy()
