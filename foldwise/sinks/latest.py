@@ -32,14 +32,20 @@ def changes(batch: DataFrame, columns: list[str]) -> DataFrame:
         F.max_by(F.struct(*columns), "version").alias("row"), F.collect_set("version").alias("versions"))
 
 
-def _merged(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The table from the newest merged folder (numbered below ``before``) and the batches after it."""
+def _merged(spark: SparkSession, root: str, before: int | None = None, fields: list[str] | None = None) -> DataFrame | None:
+    """The table from the newest merged folder (numbered below ``before``) and the batches after it.
+
+    With ``fields``, which include the version, ``row`` has only these, so that less is shuffled.
+    """
     bases = [b for b in finished(spark, root, "merged") if before is None or b < before][-1:]
     parts = [b for b in finished(spark, root, "batch") if b > (bases or [-1])[0]]
     folders = [f"{root}/merged_{b:08d}" for b in bases] + [f"{root}/batch_{b:08d}" for b in parts]
     if not folders:
         return None
-    return spark.read.parquet(*folders).groupBy("screening_id").agg(
+    rows = spark.read.parquet(*folders)
+    if fields:
+        rows = rows.withColumn("row", F.struct(*[F.col(f"row.{c}") for c in fields]))
+    return rows.groupBy("screening_id").agg(
         F.max_by("row", "row.version").alias("row"), F.array_distinct(F.flatten(F.collect_list("versions"))).alias("versions"))
 
 
@@ -50,9 +56,9 @@ def write_changes(spark: SparkSession, root: str, batch_id: int, rows: DataFrame
         _merged(spark, root, batch_id).write.mode("overwrite").parquet(f"{root}/merged_{batch_id:08d}")
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The stored table; fails if no batch was ever finished."""
-    table = _merged(spark, root)
+def read_latest(spark: SparkSession, root: str, fields: list[str] | None = None) -> DataFrame:
+    """The stored table, its rows with all or the given fields; fails if no batch was ever finished."""
+    table = _merged(spark, root, fields=fields)
     if table is None:
         raise FileNotFoundError(f"no finished batch under {root}")
     return table

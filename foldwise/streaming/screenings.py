@@ -8,24 +8,17 @@ nothing, so a replayed batch is a no-op.
 - ``stream_latest``: Structured Streaming ingest. Each micro-batch adds the
   changed screenings to a table that is merged when read (``sinks.latest``).
 - ``stream_stage_counts``: streaming count per (site, month, stage) that
-  follows corrections: per-screening state remembers the group the screening
-  is counted in, and a new version emits -1 for the old group and +1 for the
-  new one. Counts are kept per micro-batch id, so a replayed batch rebuilds
-  the same counts from the previous batch's table.
+  follows corrections: the same kind of table remembers the group of each
+  screening's latest version, so a new version takes it out of the old group.
+  A replayed batch rebuilds the same table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from foldwise.session import ship_package
-from foldwise.sinks.latest import changes, finished, read_latest, write_changes
+from foldwise.sinks.latest import changes, read_latest, write_changes
 from foldwise.sources.tables import SCREENINGS_SCHEMA
 
 COLS = [f.name for f in SCREENINGS_SCHEMA.fields]
@@ -88,71 +81,25 @@ def stream_latest(
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    rows = read_latest(spark, store)
+    rows = read_latest(spark, store, ["version", "received_at"])
     return rows.select("screening_id", "row.version", "row.received_at", F.size("versions").alias("n_versions"))
 
 
 # ---- streaming stage counts -------------------------------------------------
 
-COUNT_IN = ["screening_id", "version", "site_code", "month", "stage"]
-DELTA_OUT = T.StructType(
-    [
-        T.StructField("site_code", T.StringType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("stage", T.IntegerType()),
-        T.StructField("delta", T.LongType()),
-    ]
-)
-COUNT_STATE = T.StructType(
-    [
-        T.StructField("version", T.IntegerType()),
-        T.StructField("site_code", T.StringType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("stage", T.IntegerType()),
-    ]
-)
-
-
 def utc_month(ts: str) -> Column:
     """First day of the UTC calendar month of a timestamp, whatever the session time zone."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
     return F.trunc(day, "month")
 
 
-def _count_state(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    best = pdf.loc[pdf["version"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and int(best["version"]) <= old[0]:
-        return
-    stage = None if pd.isna(best["stage"]) else int(best["stage"])
-    new = (int(best["version"]), best["site_code"], best["month"], stage)
-    out = []
-    if old is not None and tuple(old[1:]) != new[1:]:
-        out.append({"site_code": old[1], "month": old[2], "stage": old[3], "delta": -1})
-    if old is None or tuple(old[1:]) != new[1:]:
-        out.append({"site_code": new[1], "month": new[2], "stage": new[3], "delta": 1})
-    state.update(new)
-    if out:
-        yield pd.DataFrame(out).astype({"delta": "int64"})
-
-
-def _apply_deltas(spark: SparkSession, counts_dir: str, deltas: DataFrame, batch_id: int) -> None:
-    """counts of batch b = counts of the last committed batch before b + this batch's deltas."""
-    done = [b for b in finished(spark, counts_dir, "batch") if b < batch_id]
-    prev = spark.read.parquet(f"{counts_dir}/batch_{done[-1]:08d}") if done else None
-    keys = ["site_code", "month", "stage"]
-    d = deltas.groupBy(*keys).agg(F.sum("delta").alias("n_screenings"))
-    both = d if prev is None else prev.unionByName(d)
-    total = both.groupBy(*keys).agg(F.sum("n_screenings").alias("n_screenings")).where(F.col("n_screenings") != 0)
-    total.write.mode("overwrite").parquet(f"{counts_dir}/batch_{batch_id:08d}")
+GROUP = ["site_code", "month", "stage"]
 
 
 def latest_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    done = finished(spark, counts_dir, "batch")
-    return spark.read.parquet(f"{counts_dir}/batch_{max(done):08d}").select(
-        "site_code", "month", F.col("stage").cast("int"), F.col("n_screenings").cast("bigint")
-    )
+    """Screenings per group, each counted where the highest version received so far puts it."""
+    rows = read_latest(spark, counts_dir).select("row.*")
+    return rows.groupBy(*GROUP).agg(F.count("*").alias("n_screenings"))
 
 
 def stream_stage_counts(
@@ -163,20 +110,15 @@ def stream_stage_counts(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Run the stage-count stream over every file now in ``source_dir``, then stop."""
-    ship_package(spark)
     reader = spark.readStream.schema(SCREENINGS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     src = reader.parquet(source_dir).select(
         "screening_id", "version", "site_code", utc_month("assessed_at").alias("month"), "stage"
     )
-    deltas = src.groupBy("screening_id").applyInPandasWithState(
-        _count_state, DELTA_OUT, COUNT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
     q = (
-        deltas.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: _apply_deltas(spark, counts_dir, df, batch_id))
+        src.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: write_changes(spark, counts_dir, batch_id, changes(df, ["version", *GROUP])))
         .trigger(availableNow=True)
         .start()
     )

@@ -71,6 +71,18 @@ def test_stage_counts_follow_corrections_and_restart(spark, small_dir, tmp_path)
     assert_same_rows(st.latest_counts(spark, f"{out}/counts"), small_dir, streams_sql.STAGE_COUNTS_SQL)
 
 
+def test_stage_counts_keep_no_state_beside_the_table(spark, small_dir, tmp_path):
+    land, out = str(tmp_path / "land"), tmp_path / "run"
+    first = spark.read.parquet(f"{small_dir}/screenings.parquet").limit(1)
+    found = []
+    for version, stage in [(1, 2), (3, 4), (2, 5), (3, 4), (4, None)]:
+        first.withColumn("version", F.lit(version)).withColumn("stage", F.lit(stage).cast("int")).write.mode("append").parquet(land)
+        st.stream_stage_counts(spark, land, f"{out}/counts", f"{out}/ck")
+        found.append([(r["stage"], r["n_screenings"]) for r in st.latest_counts(spark, f"{out}/counts").collect()])
+    assert found == [[(2, 1)], [(4, 1)], [(4, 1)], [(4, 1)], [(None, 1)]]
+    assert not (out / "ck" / "state").exists()
+
+
 def _copy(files, target):
     import os
     import shutil
