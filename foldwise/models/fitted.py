@@ -9,6 +9,8 @@ A model belongs to a split (``_sid``) and consists of rows with a ``part``:
   for ``label``, else for ``versus``, or the highest one wins if that is null;
 - ``machine`` and ``support``: width (in ``x``) and shift of the kernel machine of two
   classes, and each of its weighted training patterns;
+- ``cube`` and ``ends``: in place of ``support``, the weights of all patterns of a large
+  machine on pass/fail items, and the lowest and highest value of each item;
 - ``node``: tree node ``n`` that predicts ``label`` and asks item ``versus``;
 - ``row``: training row ``n`` with its scaled items, for nearest neighbours.
 
@@ -79,12 +81,10 @@ def _machines(spark: SparkSession, data: DataFrame, labels: dict, widths: dict,
         sign = np.where(part["label"] == a, 1.0, -1.0)
         if len(X) > kernel.CUBE_ROWS and kernel.PatternCube.fits(X):
             cube = kernel.PatternCube(X, widths[sid])
-            at = cube.places(X)
-            weights, shift = cube.solve(at, sign, cost)
-            at, first = np.unique(at, return_index=True)
-            X, beta = X[first], weights[at]
-        else:
-            beta, shift = kernel.solve(kernel.gaussian(X, X, widths[sid]), sign, cost)
+            weights, shift = cube.solve(cube.places(X), sign, cost)
+            ends = np.concatenate([cube.low, cube.high]).tolist()
+            return pd.DataFrame([(sid, part, None, a, b, x, v) for part, x, v in (("ends", ends, None), ("cube", weights.tolist(), None), ("machine", [widths[sid]], shift))], columns=COLUMNS)
+        beta, shift = kernel.solve(kernel.gaussian(X, X, widths[sid]), sign, cost)
         used = [(sid, "support", None, a, b, x.tolist(), v) for x, v in zip(X, beta.tolist()) if v]
         return pd.DataFrame([*used, (sid, "machine", None, a, b, [widths[sid]], shift)], columns=COLUMNS)
 
@@ -137,9 +137,13 @@ def _score(model: pd.DataFrame, X: np.ndarray) -> np.ndarray:
     if "machine" in part:
         scores = []
         for (a, b), own in part["machine"].groupby(["label", "versus"]):
-            held = part["support"][(part["support"]["label"] == a) & (part["support"]["versus"] == b)]
+            of = lambda name: part[name][(part[name]["label"] == a) & (part[name]["versus"] == b)] if name in part else own[:0]
+            held = of("support")
             near = np.zeros(len(X))
-            if len(held):
+            if len(of("cube")):
+                cube = kernel.PatternCube(of("ends")["x"].iloc[0].reshape(2, -1), own["x"].iloc[0][0])
+                near = cube.scores(of("cube")["x"].iloc[0], X)
+            elif len(held):
                 support, weights = np.vstack(held["x"].to_numpy()), held["value"].to_numpy()
                 for i in range(0, len(X), 512):  # bounds the memory of a block of kernel rows
                     near[i : i + 512] = kernel.gaussian(X[i : i + 512], support, own["x"].iloc[0][0]) @ weights

@@ -45,3 +45,16 @@ def test_settings_are_read_from_their_text():
     assert fitted.read_settings("default") == {}
     assert fitted.read_settings("C=0.1, gamma=scale") == {"C": 0.1, "gamma": "scale"}
     assert fitted.read_settings("max_depth=None, min_samples_leaf=5") == {"max_depth": None, "min_samples_leaf": 5}
+
+
+def test_a_large_kernel_machine_survives_the_store(spark):
+    rng = np.random.default_rng(14)
+    X = rng.integers(0, 2, (4000, 12))
+    y = 1 + (X.sum(axis=1) + rng.normal(0, 1.5, 4000) > 6)
+    names = [f"f{i}" for i in range(12)]
+    table = spark.createDataFrame([("a", i, int(c), *map(float, x)) for i, (c, x) in enumerate(zip(y, X))], "k string, screening_id long, label int, " + ", ".join(f"{c} double" for c in names))
+    stored = fitted.fit(spark, "svm_rbf", table, ["k"], names, {"a": {}}).checkpoint()
+    assert stored.where("part = 'cube'").count() == 1
+    got = fitted.predict(spark, "svm_rbf", stored, table, ["k"], names, {"a": {}})
+    expected = linear.rbf_svm(spark, table, table, ["k"], names).select("k", "screening_id", "pred")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
