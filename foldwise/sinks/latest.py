@@ -16,6 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MERGE_EVERY = 16
+# Rows that one task groups, about; larger tables are dealt to more tasks.
+ROWS_PER_TASK = 500_000
+
+
+def dealt(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` with each screening's together, in so many parts that none grows with the table."""
+    spark = rows.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_rows // ROWS_PER_TASK))
+    return rows.repartition(parts, "screening_id")
 
 
 def finished(spark: SparkSession, root: str, kind: str) -> list[int]:
@@ -28,7 +37,7 @@ def finished(spark: SparkSession, root: str, kind: str) -> list[int]:
 
 def changes(batch: DataFrame, columns: list[str]) -> DataFrame:
     """What a batch says about each screening: the row of its highest version, and all its versions."""
-    return batch.groupBy("screening_id").agg(
+    return dealt(batch, batch.count()).groupBy("screening_id").agg(
         F.max_by(F.struct(*columns), "version").alias("row"), F.collect_set("version").alias("versions"))
 
 

@@ -136,3 +136,14 @@ def test_a_batch_that_fails_after_writing_is_repeated(spark, small_dir, tmp_path
     st.stream_latest(spark, str(tmp_path / "land"), store, ck, 1)
     assert latest.finished(spark, store, "merged")
     assert_same_rows(st.read_store(spark, store), small_dir, streams_sql.LATEST_VERSION_SQL)
+
+
+@pytest.mark.parametrize("stored", [False])
+def test_larger_tables_are_grouped_in_more_tasks(spark, tmp_path, monkeypatch, stored):
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 100)
+    batch = spark.range(5000).select(F.col("id").alias("screening_id"), F.lit(1).alias("version"))
+    rows = latest.changes(batch, ["version"])
+    if stored:
+        latest.write_changes(spark, str(tmp_path / "table"), 0, rows)
+        rows = latest.read_latest(spark, str(tmp_path / "table"))
+    assert rows.count() == 5000 and rows.rdd.getNumPartitions() == 50
