@@ -52,9 +52,10 @@ def _merged(spark: SparkSession, root: str, before: int | None = None, fields: l
     if not folders:
         return None
     rows = spark.read.parquet(*folders)
+    n_rows = rows.count()
     if fields:
         rows = rows.withColumn("row", F.struct(*[F.col(f"row.{c}") for c in fields]))
-    return rows.groupBy("screening_id").agg(
+    return dealt(rows, n_rows).groupBy("screening_id").agg(
         F.max_by("row", "row.version").alias("row"), F.array_distinct(F.flatten(F.collect_list("versions"))).alias("versions"))
 
 

@@ -138,7 +138,7 @@ def test_a_batch_that_fails_after_writing_is_repeated(spark, small_dir, tmp_path
     assert_same_rows(st.read_store(spark, store), small_dir, streams_sql.LATEST_VERSION_SQL)
 
 
-@pytest.mark.parametrize("stored", [False])
+@pytest.mark.parametrize("stored", [False, True])
 def test_larger_tables_are_grouped_in_more_tasks(spark, tmp_path, monkeypatch, stored):
     monkeypatch.setattr(latest, "ROWS_PER_TASK", 100)
     batch = spark.range(5000).select(F.col("id").alias("screening_id"), F.lit(1).alias("version"))
