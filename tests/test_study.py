@@ -34,3 +34,17 @@ def test_learning_curve_laws(spark, small_dir):
     assert all(len(v) == 8 for v in per.values())
     sizes = sorted(r["train_size"] for r in per[("stage", "knn")])
     assert sizes == sorted(set(sizes))
+
+
+def test_learning_curve_trains_on_each_set_of_answers_once(spark, small_dir, monkeypatch):
+    seen = {}
+
+    def trainer(spark, train, test, keys, feats, cands):
+        assert train.groupBy(*keys, "label", *feats).count().where("count > 1").isEmpty()
+        assert test.groupBy(*keys, *feats).count().where("count > 1").isEmpty()
+        seen.update({(r["target"], r["size_ord"]): r["n"] for r in train.where("lc_fold = 1").groupBy("target", "size_ord").agg(F.sum("n_rows").alias("n")).collect()})
+        return test.select(*keys, "screening_id", F.lit(2).alias("pred"))
+
+    monkeypatch.setitem(learning.TRAINERS, "tree", trainer)
+    rows = learning.learning_curve(spark, small_dir, models=["tree"]).collect()
+    assert {(r["target"], r["size_ord"]): r["train_size"] for r in rows} == seen
